@@ -2,7 +2,7 @@
 -- split by position and parsed; error_256 adds the 256-byte limit.
 SELECT file_name, line_no, line, landed_at, a, t,
        CASE WHEN error IS NULL THEN pid END AS id,
-       CASE WHEN error IS NULL THEN lower(a[2]) END AS name,
+       CASE WHEN error IS NULL THEN lower(replace(a[2], chr(304), 'i' || chr(775))) END AS name,
        CASE WHEN error IS NULL THEN strftime(t, '%Y-%m-%dT%H:%M:%S.000Z') END AS time_of_start,
        CASE WHEN error IS NULL THEN a[4] END AS obs,
        error,
