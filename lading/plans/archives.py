@@ -151,11 +151,14 @@ def _run(spark: SparkSession, data_dir: str, **kw) -> ArchiveImport:
 # ---------------------------------------------------------------- queries
 
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One load command (time, name) per landed file, with its size."""
+    """One load command (time, name) per landed file, with its size.
+
+    The size is the listing's ``length``, so file contents are not read.
+    """
     files = _landed(spark, data_dir)
     return files.select(F.substring_index("path", "/", -1).alias("filename"),
                         F.unix_millis("modified_at").alias("timestamp"),
-                        F.length("content").cast("bigint").alias("length"))
+                        F.col("length").cast("bigint").alias("length"))
 
 
 def zip_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
