@@ -53,10 +53,19 @@ def drop_seen(df: DataFrame, seen: DataFrame, on: Sequence[str] | Column | str)
 def dedup_by_expression(df: DataFrame, key: Column, winner: str) -> DataFrame:
     """Group rows on a computed ``key``; keep the least ``winner`` and count copies.
 
-    A null key is one group of its own. Returns ``winner`` and ``copies``.
+    A null key is one group of its own. Only the key and ``winner`` cross
+    the shuffle (a digest, not the text it was computed from), and both
+    aggregates combine map-side, so a key shared by a third of all rows
+    still sends one partial row per map task. Returns ``winner`` and
+    ``copies``.
     """
     k = F.struct(key.isNull().alias("is_null"), key.alias("k"))
     return (df.select(k.alias("_key"), F.col(winner))
             .groupBy("_key")
             .agg(F.min(winner).alias(winner), F.count(F.lit(1)).alias("copies"))
             .select(winner, "copies"))
+
+
+def text_digest(text: Column) -> Column:
+    """MD5 hex digest of the exact UTF-8 bytes of ``text`` (no normalisation)."""
+    return F.md5(text.cast("binary"))

@@ -62,7 +62,9 @@ class CommandImport:
     """One batch run of the command-driven import."""
 
     def __init__(self, events: DataFrame, landed: DataFrame, seen: DataFrame | None,
-                 import_dir: str = IMPORT_DIR, source_tz: str = "UTC"):
+                 import_dir: str = IMPORT_DIR, source_tz: str = "UTC", done: DataFrame | None = None):
+        """``done`` lists ``path`` of files imported before; they are not opened again."""
+        self.done = done
         self.events = events
         self.landed = landed
         self.seen = seen
@@ -101,9 +103,12 @@ class CommandImport:
                                F.col("msg_offset").alias("arrival_offset")))
         per_name = self.valid.groupBy("filename").agg(first.alias("_a"))
         found = self.resolved.where(F.col("status") == FOUND).select("filename", "path")
-        return (per_name.join(found, "filename")
-                .groupBy("path").agg(F.min("_a").alias("_a"))
-                .select("path", *[F.col(f"_a.{c}").alias(c) for c in ARRIVAL]))
+        announced = (per_name.join(found, "filename")
+                     .groupBy("path").agg(F.min("_a").alias("_a"))
+                     .select("path", *[F.col(f"_a.{c}").alias(c) for c in ARRIVAL]))
+        if self.done is not None:
+            announced = announced.join(self.done.select("path"), "path", "left_anti")
+        return announced
 
     @cached_property
     def archives(self) -> ArchiveImport:

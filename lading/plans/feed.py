@@ -112,11 +112,14 @@ class FeedImport:
                         "rejected", F.col("repeats").cast("bigint").alias("repeats")))
 
 
-def to_activities(rows: DataFrame) -> DataFrame:
-    """Shape records into the target's columns; ``obs`` is not carried."""
+def to_activities(rows: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Shape records into the target's columns; ``obs`` is not carried.
+
+    ``extra`` names further columns kept after the three target columns.
+    """
     return rows.select(F.col("id").cast("bigint").alias("ACT_ID"),
                        F.col("name").alias("USER_NAME"),
-                       F.col("time_of_start").alias("START_TIME"))
+                       F.col("time_of_start").alias("START_TIME"), *(extra or []))
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,23 +39,34 @@ def keyed_append(spark: SparkSession, rows: DataFrame, target: str, key: str = "
 
 
 def keyed_append_batch(spark: SparkSession, rows: DataFrame, target: str, batch_id: int,
-                       key: str = "ACT_ID") -> int:
+                       key: str | list[str] = "ACT_ID") -> int:
     """Write micro-batch ``batch_id`` of unique ``rows`` into ``target`` idempotently.
 
     Keys present in any earlier batch are dropped; the batch's own partition
     is replaced, so replaying a batch gives the same table.
     """
-    existing = None
+    keys = [key] if isinstance(key, str) else list(key)
+    new = rows
     if path_exists(spark, target):
-        existing = spark.read.parquet(target).where(F.col("batch_id") < batch_id)
-    new = _new_rows(rows, existing, key).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        earlier = spark.read.parquet(target).where(F.col("batch_id") < batch_id).select(*keys)
+        new = rows.join(earlier, keys, "left_anti")
     obs = Observation(f"keyed_append_{batch_id}")
-    (new.observe(obs, F.count(F.lit(1)).alias("rows"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(target))
+    counted = new.observe(obs, F.count(F.lit(1)).alias("rows"))
+    write_batch_partition(counted, target, batch_id)
     return int(obs.get["rows"])
 
 
+def write_batch_partition(rows: DataFrame, folder: str, batch_id: int) -> None:
+    """Replace partition ``batch_id=N`` of the Parquet table at ``folder`` with ``rows``.
+
+    Only that partition is touched, so a replayed micro-batch overwrites its
+    own earlier attempt and nothing else.
+    """
+    (rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(folder))
+
+
 def read_batches(spark: SparkSession, target: str) -> DataFrame:
     """The rows of a batch-partitioned target, without the batch column."""
     return spark.read.parquet(target).drop("batch_id")
