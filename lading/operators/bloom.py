@@ -355,10 +355,23 @@ class FilterStore:
             name = filt.select("name").first()[0]
         existing = self._all_versions(spark, name)
         version = (existing[-1] + 1) if existing else 1
-        (filt.select(*FILTER_COLUMNS).coalesce(1).write.mode("errorifexists")
+        (filt.select(*FILTER_COLUMNS).write.mode("errorifexists")
          .parquet(f"{self._dir(name)}/version={version:06d}"))
         return version
 
+    def save_version(self, spark: SparkSession, filt: DataFrame, name: str, version: int) -> None:
+        """Write ``filt`` as version ``version`` of ``name``, as a replay-safe step.
+
+        A stream saves the state after micro-batch ``N`` as version ``N + 1``.
+        When that version is already complete (the batch ran before and its
+        progress was not recorded), the same deterministic filter is not
+        written again; an attempt cut short is replaced.
+        """
+        folder = f"{self._dir(name)}/version={version:06d}"
+        if path_exists(spark, f"{folder}/_SUCCESS"):
+            return
+        filt.select(*FILTER_COLUMNS).write.mode("overwrite").parquet(folder)
+
     def load(self, spark: SparkSession, name: str, version: int | None = None) -> DataFrame | None:
         """The latest complete version of ``name`` (or ``version``), None if there is none."""
         if version is None:

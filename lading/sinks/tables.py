@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lading.session import path_exists
+from lading.session import list_dirs, path_exists
 
 
 def _new_rows(rows: DataFrame, existing: DataFrame | None, key: str) -> DataFrame:
@@ -47,9 +47,9 @@ def keyed_append_batch(spark: SparkSession, rows: DataFrame, target: str, batch_
     """
     keys = [key] if isinstance(key, str) else list(key)
     new = rows
-    if path_exists(spark, target):
-        earlier = spark.read.parquet(target).where(F.col("batch_id") < batch_id).select(*keys)
-        new = rows.join(earlier, keys, "left_anti")
+    earlier = earlier_batches(spark, target, batch_id)
+    if earlier is not None:
+        new = rows.join(earlier.select(*keys), keys, "left_anti")
     obs = Observation(f"keyed_append_{batch_id}")
     counted = new.observe(obs, F.count(F.lit(1)).alias("rows"))
     write_batch_partition(counted, target, batch_id)
@@ -72,6 +72,28 @@ def read_batches(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target).drop("batch_id")
 
 
+def _batch_ids(spark: SparkSession, folder: str) -> list[int]:
+    return [int(d.split("=", 1)[1]) for d in list_dirs(spark, folder) if d.startswith("batch_id=")]
+
+
+def earlier_batches(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
+    """Rows written by batches before ``batch_id``, or None when there are none.
+
+    A batch that wrote no rows leaves no partition, so only the partition
+    folders are listed before the table is read.
+    """
+    if not any(b < batch_id for b in _batch_ids(spark, folder)):
+        return None
+    return spark.read.parquet(folder).where(F.col("batch_id") < batch_id)
+
+
+def batch_rows(spark: SparkSession, folder: str, batch_id: int, like: DataFrame) -> DataFrame:
+    """Rows written by batch ``batch_id``, or no rows with the columns of ``like``."""
+    if batch_id not in _batch_ids(spark, folder):
+        return like.where(F.lit(False))
+    return spark.read.parquet(folder).where(F.col("batch_id") == batch_id).drop("batch_id")
+
+
 # Table definition of the relational activity target, keyed on ACT_ID.
 ACTIVITIES_DDL = ("CREATE TABLE {table} (ACT_ID INTEGER NOT NULL PRIMARY KEY, "
                   "USER_NAME VARCHAR(4000), START_TIME VARCHAR(64))")

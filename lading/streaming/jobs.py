@@ -23,20 +23,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lading.functions import commands as C
+from lading.functions import records as R
 from lading.operators import bloom
 from lading.operators.dedup import text_digest
 from lading.plans.commands import MESSAGE_KEY, CommandImport, landed_commands
 from lading.plans.feed import FeedImport, to_activities
-from lading.session import path_exists
 from lading.sinks import messages as M
-from lading.sinks.tables import keyed_append_batch, write_batch_partition
-from lading.functions import records as R
+from lading.sinks.tables import batch_rows, earlier_batches, keyed_append_batch, write_batch_partition
 
 
 def _earlier(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
-    if not path_exists(spark, folder):
-        return None
-    return spark.read.parquet(folder).where(F.col("batch_id") < batch_id)
+    return earlier_batches(spark, folder, batch_id)
 
 
 class FeedStream:
@@ -130,8 +127,7 @@ class CommandBatches:
         spark = batch.sparkSession
         unique = batch.dropDuplicates(MESSAGE_KEY)
         keyed_append_batch(spark, unique, self.messages, batch_id, key=MESSAGE_KEY)
-        return (spark.read.parquet(self.messages).where(F.col("batch_id") == batch_id)
-                .drop("batch_id"))
+        return batch_rows(spark, self.messages, batch_id, unique)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         fresh = self.new_messages(batch, batch_id)
@@ -200,8 +196,9 @@ class ManifestStream:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_batch_partition(landed_commands(batch), self.stamped, batch_id)
-        stamped = spark.read.parquet(self.stamped).where(F.col("batch_id") == batch_id)
+        commands = landed_commands(batch)
+        write_batch_partition(commands, self.stamped, batch_id)
+        stamped = batch_rows(spark, self.stamped, batch_id, commands)
         if self.topic is not None:
             M.publish(stamped, topic=self.topic, bootstrap_servers=self.bootstrap_servers)
         else:
