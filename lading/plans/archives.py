@@ -18,15 +18,17 @@ import time
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lading.functions import records as R
 from lading.operators.dedup import drop_seen, first_per_key
 from lading.plans.feed import to_activities
+from lading.session import fresh_dir
 from lading.sinks import tables as sinks
 from lading.sources import archives as A
 from lading.sources.tables import read_table
+from lading.streaming import throttle
 
 ORDER = ["path", "line_no"]
 OK = "ok"
@@ -229,7 +231,6 @@ def insert_groups(loaded: DataFrame, size: int = 100) -> DataFrame:
 
 
 def with_group_no(loaded: DataFrame, size: int = 100) -> DataFrame:
-    from pyspark.sql import Window
     n = F.row_number().over(Window.partitionBy("path").orderBy("line_no"))
     return loaded.withColumn("batch_no", F.floor((n - 1) / size).cast("int"))
 
@@ -259,3 +260,22 @@ def import_one_file(spark: SparkSession, data_dir: str, name: str | None = None,
     else:
         files = files.where(F.col("path") == F.lit(import_dir + name))
     return ArchiveImport(files, _current(spark, data_dir)).activities
+
+
+def throttled_load(spark: SparkSession, data_dir: str, group_size: int = 100, groups_per_trigger: int = 2,
+                   interval_s: float = 10.0, job_dir: str | None = None) -> DataFrame:
+    """The archive import fed to the target at most ``groups_per_trigger`` groups per interval.
+
+    Each file's new rows are cut into groups of ``group_size`` in line order
+    (as ``batch_rows`` counts them), staged one file per group and streamed
+    into the keyed activity table; the limit delays rows, it never drops
+    them. Returns the rows the load appended.
+    """
+    job = job_dir or fresh_dir(spark, "throttled-load")
+    grouped = with_group_no(_run(spark, data_dir).loaded, group_size)
+    schema = throttle.stage_groups(to_activities(grouped, ["path", "batch_no"]), f"{job}/groups",
+                                   ["path", "batch_no"])
+    handler = throttle.ThrottledAppend(f"{job}/rows")
+    throttle.run_throttled(spark, f"{job}/groups", schema, handler, f"{job}/checkpoint",
+                           groups_per_trigger, interval_s)
+    return sinks.read_batches(spark, handler.target).select("ACT_ID", "USER_NAME", "START_TIME")

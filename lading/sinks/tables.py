@@ -122,16 +122,41 @@ def _jdbc_execute_ddl(spark: SparkSession, url: str, sql: str) -> bool:
         conn.close()
 
 
+def create_activities_table(spark: SparkSession, url: str, table: str = "ACTIVITIES") -> bool:
+    """Create the activity table with its primary key unless it exists; True when created."""
+    return _jdbc_execute_ddl(spark, url, ACTIVITIES_DDL.format(table=table))
+
+
+def read_database_keys(spark: SparkSession, url: str, table: str = "ACTIVITIES",
+                       partitions: int = 16) -> DataFrame:
+    """``ACT_ID`` of the database table, read in ``partitions`` key ranges.
+
+    The key range comes from one ``MIN``/``MAX`` query run by the database,
+    so no single task reads the whole key column of a large table.
+    """
+    bounds = (spark.read.format("jdbc").option("url", url)
+              .option("query", f"SELECT MIN(ACT_ID) AS LO, MAX(ACT_ID) AS HI FROM {table}")
+              .load().first())
+    lo, hi = bounds[0], bounds[1]
+    if lo is None:
+        return spark.read.jdbc(url, table).select(F.col("ACT_ID").cast("bigint").alias("ACT_ID"))
+    keys = spark.read.jdbc(url, table, column="ACT_ID", lowerBound=int(lo), upperBound=int(hi) + 1,
+                           numPartitions=max(1, partitions))
+    return keys.select(F.col("ACT_ID").cast("bigint").alias("ACT_ID"))
+
+
 def jdbc_keyed_append(spark: SparkSession, rows: DataFrame, url: str, table: str = "ACTIVITIES",
                       batch_size: int = 100, parallel: int = 2) -> int:
     """Insert the rows whose ``ACT_ID`` the database table lacks.
 
     The table is created with its primary key on first use. Inserts go in
-    JDBC batches of ``batch_size`` over ``parallel`` connections; a rejected
-    batch raises and fails the job. Returns the number of rows inserted.
+    JDBC batches of ``batch_size`` over ``parallel`` connections, each
+    connection's rows in one transaction; a rejected batch raises and fails
+    the job (the primary key also refuses a row inserted concurrently).
+    Returns the number of rows inserted.
     """
-    _jdbc_execute_ddl(spark, url, ACTIVITIES_DDL.format(table=table))
-    existing = spark.read.jdbc(url, table).select(F.col("ACT_ID").cast("bigint").alias("ACT_ID"))
+    create_activities_table(spark, url, table)
+    existing = read_database_keys(spark, url, table)
     new = rows.join(existing, "ACT_ID", "left_anti").select(
         F.col("ACT_ID").cast("int").alias("ACT_ID"), "USER_NAME", "START_TIME")
     obs = Observation("jdbc_keyed_append")
