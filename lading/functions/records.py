@@ -148,11 +148,17 @@ def with_record(df: DataFrame, line_col: str = "line", source_tz: str = "UTC",
         error = F.coalesce(F.col(prior_error), error)
     staged = staged.select("*", error.alias("_error"))
     ok = F.col("_error").isNull()
-    out = staged.select(
-        *[c for c in df.columns if c not in ("id", "name", "time_of_start", "obs", "error")],
+    record = F.struct(
         F.when(ok, F.col("_id")).alias("id"),
         F.when(ok, lower_name(field(F.col("_fields"), 1))).alias("name"),
         F.when(ok, iso_utc(F.col("_utc"))).alias("time_of_start"),
         F.when(ok, field(F.col("_fields"), 3)).alias("obs"),
         F.col("_error").alias("error"))
-    return out
+    # The record leaves through a one-row generator. A filter on its columns
+    # (``error IS NULL`` above all) then stays above the parse: pushed below
+    # a projection it would inline the parse into the filter predicate, which
+    # gets no common-subexpression elimination, and split the line and run
+    # every pattern several times per row. Filters on the input columns
+    # still pass the generator and reach the scan.
+    keep = [c for c in df.columns if c not in ("id", "name", "time_of_start", "obs", "error")]
+    return staged.select(*keep, F.inline(F.array(record)))

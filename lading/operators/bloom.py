@@ -82,8 +82,10 @@ def key_block(key: Column, num_blocks: int) -> Column:
 def key_positions(key: Column, num_hashes: int) -> Column:
     """The ``num_hashes`` bit positions of ``key`` inside its block, as an array."""
     h = F.md5(key_text(key))
-    b = _hex_word(h, 9)
-    step = _hex_word(h, 17).bitwiseOR(F.lit(1))
+    return _positions(_hex_word(h, 9), _hex_word(h, 17).bitwiseOR(F.lit(1)), num_hashes)
+
+
+def _positions(b: Column, step: Column, num_hashes: int) -> Column:
     return F.array(*[F.pmod(b + F.lit(i) * step, F.lit(BLOCK_BITS)) for i in range(num_hashes)])
 
 
@@ -103,23 +105,31 @@ def _shape(blocks: DataFrame, name: str, num_blocks: int, num_hashes: int) -> Da
                          F.col("block").cast("bigint").alias("block"), "bits")
 
 
-def _with_empty_block(spark: SparkSession, blocks: DataFrame) -> DataFrame:
+def _with_empty_block(spark: SparkSession, blocks: DataFrame, witness: DataFrame | None = None) -> DataFrame:
     """``blocks``, or a single all-zero block 0 when ``blocks`` has no row.
 
     The zero row is kept by an anti-join against at most one row of
-    ``blocks``, so no count is taken on the driver.
+    ``witness`` (default ``blocks``), so no count is taken on the driver.
+    ``witness`` is any DataFrame that has a row exactly when ``blocks`` has
+    one, such as the non-null keys a filter is built from: its first row is
+    found without running the aggregation a second time.
     """
     zero = spark.range(1).select(F.lit(1).alias("_k"), F.lit(0).cast("bigint").alias("block"),
                                  _zero_bits().alias("bits"))
-    any_block = blocks.limit(1).select(F.lit(1).alias("_k"))
+    any_block = (blocks if witness is None else witness).limit(1).select(F.lit(1).alias("_k"))
     return blocks.unionByName(zero.join(any_block, "_k", "left_anti").drop("_k"))
 
 
 def touched_bits(keys: DataFrame, key: str, num_blocks: int, num_hashes: int) -> DataFrame:
     """``keys`` with ``block`` and one row per bit position ``pos`` the key sets."""
-    k = F.col(key)
-    return keys.select("*", key_block(k, num_blocks).alias("block"),
-                       F.explode(key_positions(k, num_hashes)).alias("pos"))
+    # The digest words are computed in a projection first: a generator's
+    # argument gets no common-subexpression elimination, so hashing inside
+    # the explode would run MD5 once per position.
+    h = F.md5(key_text(F.col(key)))
+    hashed = keys.select("*", F.pmod(_hex_word(h, 1), F.lit(num_blocks).cast("bigint")).alias("block"),
+                         _hex_word(h, 9).alias("_b"), _hex_word(h, 17).bitwiseOR(F.lit(1)).alias("_step"))
+    return hashed.select(*keys.columns, "block",
+                         F.explode(_positions(F.col("_b"), F.col("_step"), num_hashes)).alias("pos"))
 
 
 def _blocks_from_bits(bits: DataFrame) -> DataFrame:
@@ -133,8 +143,9 @@ def build(keys: DataFrame, key: str, name: str, num_blocks: int, num_hashes: int
     the parameters are still stored. Null keys are skipped. Repeated keys set
     the same bits, so no distinct is needed before the aggregation.
     """
-    bits = touched_bits(keys.select(key).where(F.col(key).isNotNull()), key, num_blocks, num_hashes)
-    blocks = _with_empty_block(keys.sparkSession, _blocks_from_bits(bits))
+    present = keys.select(key).where(F.col(key).isNotNull())
+    bits = touched_bits(present, key, num_blocks, num_hashes)
+    blocks = _with_empty_block(keys.sparkSession, _blocks_from_bits(bits), present)
     return _shape(blocks, name, num_blocks, num_hashes)
 
 
@@ -199,6 +210,11 @@ def merge(a: DataFrame, b: DataFrame, name: str) -> DataFrame:
     params = pa or pb
     if params is None:
         raise ValueError("both filters are empty and carry no parameters")
+    return _or_blocks(a, b, name, params)
+
+
+def _or_blocks(a: DataFrame, b: DataFrame, name: str, params: tuple[int, int]) -> DataFrame:
+    """Block-wise OR of two filters already known to have ``params``."""
     blocks = (a.select("block", "bits").unionByName(b.select("block", "bits"))
               .groupBy("block").agg(F.bitmap_or_agg("bits").alias("bits")))
     return _shape(blocks, name, *params)
@@ -215,9 +231,13 @@ def add(filt: DataFrame | None, keys: DataFrame, key: str, name: str,
     params = parameters(filt) if filt is not None else None
     if params is None:
         return build(keys, key, name, *(default or size_for()))
-    merged = merge(filt, build(keys, key, name, *params), name)
+    # The new keys' filter has ``params`` by construction, so it is merged
+    # without reading its parameters back (which would run the build twice).
+    merged = _or_blocks(filt, build(keys, key, name, *params), name, params)
     set_blocks = merged.where(F.bitmap_count("bits") > 0).select("block", "bits")
-    return _shape(_with_empty_block(keys.sparkSession, set_blocks), name, *params)
+    witness = (filt.where(F.bitmap_count("bits") > 0).select(F.lit(1).alias("_w"))
+               .unionByName(keys.where(F.col(key).isNotNull()).select(F.lit(1).alias("_w"))))
+    return _shape(_with_empty_block(keys.sparkSession, set_blocks, witness), name, *params)
 
 
 def stats(filters: DataFrame) -> DataFrame:
@@ -312,9 +332,9 @@ def first_to_set(rows: DataFrame, key: str, order: Sequence[str], filt: DataFram
     name = "id"
     if filt is not None:
         name = filt.select("name").first()[0]
-        updated = merge(filt, new_blocks, name)
+        updated = _or_blocks(filt, new_blocks, name, params)
     else:
-        updated = _shape(_with_empty_block(rows.sparkSession, new_blocks.select("block", "bits")),
+        updated = _shape(_with_empty_block(rows.sparkSession, new_blocks.select("block", "bits"), keyed),
                          name, num_blocks, num_hashes)
     return kept, updated
 
