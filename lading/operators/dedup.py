@@ -41,13 +41,17 @@ def drop_seen(df: DataFrame, seen: DataFrame, on: Sequence[str] | Column | str)
     """Rows of ``df`` whose key is absent from ``seen`` (a keyed except).
 
     The seen side is projected to its keys first, so only key columns are
-    scanned. Skewed keys on the left are split by adaptive skew-join handling.
+    scanned. It is not de-duplicated: repeated keys do not change an
+    anti-join's result, and a distinct would aggregate the whole key column
+    of a large target for nothing. Adaptive execution broadcasts the seen
+    keys only when their measured size is under the broadcast threshold, and
+    splits skewed keys of a sort-merge join.
     """
     if isinstance(on, str):
         on = [on]
     if isinstance(on, Column):
         return df.join(seen, on, "left_anti")
-    return df.join(seen.select(*on).distinct(), list(on), "left_anti")
+    return df.join(seen.select(*on), list(on), "left_anti")
 
 
 def dedup_by_expression(df: DataFrame, key: Column, winner: str) -> DataFrame:
