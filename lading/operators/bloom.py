@@ -187,14 +187,19 @@ def contains(probes: DataFrame, key: str, filt: DataFrame) -> DataFrame:
     if params is None:
         return probes.withColumn("maybe_seen", F.lit(False))
     num_blocks, num_hashes = params
-    k = F.col(key)
-    keyed = probes.select("*", key_block(k, num_blocks).alias("_block"),
-                          key_positions(k, num_hashes).alias("_pos"))
+    h = F.md5(key_text(F.col(key)))
+    keyed = probes.select("*", F.pmod(_hex_word(h, 1), F.lit(num_blocks).cast("bigint")).alias("_block"),
+                          _hex_word(h, 9).alias("_b"), _hex_word(h, 17).bitwiseOR(F.lit(1)).alias("_step"))
     side = _blocks_side(filt, num_blocks).withColumnRenamed("block", "_block").withColumnRenamed("bits", "_bits")
     joined = keyed.join(side, "_block", "left")
-    seen = F.coalesce(F.forall("_pos", lambda p: bit_is_set(F.col("_bits"), p)) & F.col("_bits").isNotNull(),
-                      F.lit(False))
-    return joined.select(*probes.columns, seen.alias("maybe_seen"))
+    # The k bit tests are spelled out as one conjunction (k is known here),
+    # which stays in generated code; a higher-order function over the
+    # position array would be interpreted row by row.
+    bits = F.col("_bits")
+    seen = bits.isNotNull()
+    for i in range(num_hashes):
+        seen = seen & bit_is_set(bits, F.pmod(F.col("_b") + F.lit(i) * F.col("_step"), F.lit(BLOCK_BITS)))
+    return joined.select(*probes.columns, F.coalesce(seen, F.lit(False)).alias("maybe_seen"))
 
 
 def merge(a: DataFrame, b: DataFrame, name: str) -> DataFrame:
