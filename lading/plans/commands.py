@@ -58,6 +58,26 @@ def resolve(names: DataFrame, landed: DataFrame, import_dir: str = IMPORT_DIR) -
                          .otherwise(F.lit(C.MISSING_FILE)).alias("status"))
 
 
+# Largest announced-path list (in bytes) broadcast to the landed files.
+BROADCAST_LIMIT_BYTES = 64 << 20
+
+
+def announced_files(landed: DataFrame, announced: DataFrame) -> DataFrame:
+    """The landed files (with their content) whose ``path`` is in ``announced``.
+
+    A shuffle join here would move every archive's bytes, so the announced
+    list (a path and three numbers per file) is broadcast when its measured
+    size is under ``BROADCAST_LIMIT_BYTES``; the size is one aggregate that
+    returns two numbers to the driver. A larger list falls back to a
+    shuffle join on ``path``.
+    """
+    row = announced.agg(F.count(F.lit(1)).alias("n"),
+                        F.sum(F.octet_length("path")).alias("chars")).first()
+    size = int(row["n"] or 0) * 64 + int(row["chars"] or 0)
+    side = F.broadcast(announced) if size <= BROADCAST_LIMIT_BYTES else announced
+    return landed.join(side, "path")
+
+
 class CommandImport:
     """One batch run of the command-driven import."""
 
@@ -112,7 +132,7 @@ class CommandImport:
 
     @cached_property
     def archives(self) -> ArchiveImport:
-        files = self.landed.join(self.announced, "path")
+        files = announced_files(self.landed, self.announced)
         return ArchiveImport(files, self.seen, self.source_tz, order=[*ARRIVAL, "line_no"])
 
     @cached_property
