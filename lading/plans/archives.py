@@ -102,16 +102,26 @@ class ArchiveImport:
 
     @cached_property
     def report(self) -> DataFrame:
-        """Per file: status and lines read, loaded, duplicate and rejected."""
-        counts = self.parsed.groupBy("path").agg(
-            F.count(F.lit(1)).alias("lines_read"),
-            F.count_if(F.col("error").isNotNull()).alias("rejected"),
-            F.count_if(F.col("error").isNull()).alias("valid"))
+        """Per file: status and lines read, loaded, duplicate and rejected.
+
+        Status and line counts come from one aggregation over a single
+        framing pass (status rows and lines together), so the archives are
+        unzipped twice for the report: once here and once for the loaded
+        rows, which depend on every file through the per-id dedup.
+        """
+        rows = A.framed_after_header(self.framed)
+        rows = rows.select("path", "line_no", "line", F.col("error").alias("_frame_error"))
+        parsed = R.with_record(rows, "line", self.source_tz, None, prior_error="_frame_error")
+        is_line = F.col("line_no") > 1
+        counts = parsed.groupBy("path").agg(
+            F.max(F.when(F.col("line_no") == 0, F.coalesce("_frame_error", F.lit(OK)))).alias("status"),
+            F.count_if(is_line).alias("lines_read"),
+            F.count_if(is_line & F.col("error").isNotNull()).alias("rejected"),
+            F.count_if(is_line & F.col("error").isNull()).alias("valid"))
         loaded = self.loaded.groupBy("path").agg(F.count(F.lit(1)).alias("loaded"))
         zero = F.lit(0).cast("bigint")
-        return (self.status.join(counts, "path", "left").join(loaded, "path", "left")
-                .select("path",
-                        F.coalesce("error", F.lit(OK)).alias("status"),
+        return (counts.join(loaded, "path", "left")
+                .select("path", "status",
                         F.coalesce("lines_read", zero).alias("lines_read"),
                         F.coalesce("loaded", zero).alias("loaded"),
                         (F.coalesce("valid", zero) - F.coalesce("loaded", zero)).alias("duplicates"),

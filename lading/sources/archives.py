@@ -199,3 +199,8 @@ def status_rows(framed: DataFrame) -> DataFrame:
 
 def line_rows(framed: DataFrame) -> DataFrame:
     return framed.where(F.col("line_no") > 0)
+
+
+def framed_after_header(framed: DataFrame) -> DataFrame:
+    """Status rows and every line after line 1, for one pass over both."""
+    return framed.where(F.col("line_no") != 1)
