@@ -15,12 +15,24 @@ from pyspark.sql import SparkSession
 _ROOT_KEY = "spark.checkpoint.dir"
 
 
+class NoSharedFolder(RuntimeError):
+    """A cluster session has no ``spark.checkpoint.dir`` for job state."""
+
+
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for job state, taken from ``spark.checkpoint.dir``."""
+    """The shared folder for job state, taken from ``spark.checkpoint.dir``.
+
+    Only a local session (master ``local...``) without the setting gets a
+    fresh temporary folder; on a cluster a machine-local folder would not be
+    seen by other executors or survive the loss of this one, so the setting
+    is required there.
+    """
     root = spark.conf.get(_ROOT_KEY, None)
     if not root:
         root = spark.sparkContext.getConf().get(_ROOT_KEY, None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise NoSharedFolder(f"set {_ROOT_KEY} to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="lading-")
         spark.conf.set(_ROOT_KEY, root)
         spark.sparkContext.setCheckpointDir(root)
