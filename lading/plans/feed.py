@@ -93,15 +93,21 @@ class FeedImport:
 
     @cached_property
     def report(self) -> DataFrame:
-        """Per file: lines read, loaded, duplicates, rejected and repeats."""
-        per_line = (self.feed.groupBy(*LINE_KEY)
-                    .agg(F.count(F.lit(1)).alias("copies"), F.first("line").alias("line")))
-        per_line = R.with_record(per_line, "line", self.source_tz, self.max_bytes).select(
-            "file_name", "line_no", "copies", "error")
+        """Per file: lines read, loaded, duplicates, rejected and repeats.
+
+        Copies of a line parse alike, so each line is parsed where it is
+        read and only its position and a reject flag are shuffled to count
+        copies (a hash aggregate, combined map-side), never the line text.
+        """
+        parsed = R.with_record(self.feed.select(*LINE_KEY, "line"), "line", self.source_tz, self.max_bytes)
+        per_line = (parsed.select(*LINE_KEY, F.col("error").isNotNull().alias("bad"))
+                    .groupBy(*LINE_KEY)
+                    .agg(F.count(F.lit(1)).alias("copies"), F.max("bad").alias("bad")))
+        data = F.col("line_no") != 1
         counts = per_line.groupBy("file_name").agg(
-            F.count_if(F.col("line_no") != 1).alias("lines_read"),
-            F.count_if((F.col("line_no") != 1) & F.col("error").isNotNull()).alias("rejected"),
-            F.count_if((F.col("line_no") != 1) & F.col("error").isNull()).alias("valid"),
+            F.count_if(data).alias("lines_read"),
+            F.count_if(data & F.col("bad")).alias("rejected"),
+            F.count_if(data & ~F.col("bad")).alias("valid"),
             (F.sum("copies") - F.count(F.lit(1))).alias("repeats"),
         )
         loaded = self.loaded.groupBy("file_name").agg(F.count(F.lit(1)).alias("loaded"))
