@@ -252,10 +252,10 @@ def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def worst_files(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """The files with the most rejected lines, ranked (a top-k report)."""
     run = FeedImport(_feed(spark, data_dir), None)
-    per_file = (run.parsed.groupBy(*LINE_KEY).agg(F.first("error").alias("error"))
-                .groupBy("file_name")
-                .agg(F.count(F.lit(1)).alias("lines_read"),
-                     F.count_if(F.col("error").isNotNull()).alias("rejected")))
+    per_line = (run.parsed.select(*LINE_KEY, F.col("error").isNotNull().alias("bad"))
+                .groupBy(*LINE_KEY).agg(F.max("bad").alias("bad")))
+    per_file = per_line.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines_read"),
+                                                 F.count_if("bad").alias("rejected"))
     best = per_file.where(F.col("rejected") > 0).orderBy(F.desc("rejected"), F.asc("file_name")).limit(top)
     rank = F.row_number().over(Window.orderBy(F.desc("rejected"), F.asc("file_name")))
     return best.select(rank.cast("int").alias("rank"), "file_name", "lines_read", "rejected",
