@@ -263,8 +263,15 @@ def worst_files(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
 
 
 def _unique_valid(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = _unique_data_lines(spark, data_dir)
-    return parsed_lines(lines, max_bytes=None).where(F.col("error").isNull())
+    """Valid data lines, once each: ``file_name, line_no, landed_at, id, name, time_of_start``.
+
+    Copies parse alike, so lines are parsed where they are read and only
+    the valid ones, projected, are shuffled to drop copies.
+    """
+    lines = skip_header(_feed(spark, data_dir))
+    valid = parsed_lines(lines, max_bytes=None).where(F.col("error").isNull())
+    return (valid.select(*LINE_KEY, "landed_at", "id", "name", "time_of_start")
+            .dropDuplicates(LINE_KEY))
 
 
 def busiest_ids(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
