@@ -14,10 +14,11 @@ first. Rows that repeat a ``doc_id`` are all written, ordered by text hash.
 
 from __future__ import annotations
 
-import os
+import struct
 import uuid
 import zlib
 from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,50 +31,71 @@ from lading.llm.batches import slices, texts
 from lading.session import fresh_dir
 
 NO_ID = -(1 << 63)
-#: Words whose ids a task remembers: about 100 MB.
-MEMO_WORDS = 400_000
+#: Words whose ids a process remembers, first words of lines apart: about 100 MB.
+MEMO_WORDS = 500_000
 
 
 def id_type(tokenizer: Tokenizer) -> str:
     return "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
 
 
-def encoder(tokenizer_path: str, end_id: int | None) -> tuple[Callable[[list[str]], list[bytes]], str]:
-    """A function from texts to their ids as bytes, and the integer type of those ids.
+class Whole(Exception):
+    """A text that must be encoded in one piece."""
 
-    A byte-level vocabulary splits text before each space that stands alone,
-    so the ids of " word" are the same everywhere. They are remembered for the
-    words met first; a text with other white space around a space is encoded
-    in one piece.
+
+class WordIds(dict):
+    """Ids of words as bytes, encoded when first asked for; the first ones are remembered.
+
+    A byte-level vocabulary encodes text piece by piece, and a new piece starts
+    at a space before a word, at a line break between words, and at a mark
+    after a letter or digit. So a word has the same ids wherever it stands.
+    Blanks beside blanks form other pieces: they raise ``Whole``.
+    """
+
+    def __init__(self, encode: Callable[[str], bytes], lead: str, bare: WordIds | None = None):
+        self.encode, self.lead, self.bare = encode, lead, self if bare is None else bare
+
+    def __missing__(self, word: str) -> bytes:
+        if not word or word[0].isspace() or word[-1].isspace():
+            raise Whole
+        if "\n" in word:
+            first, *rest = word.split("\n")
+            return self.encode("\n").join([self[first], *[self.bare[w] for w in rest]])
+        if word[-1] in ".," and word[-2:-1].isalnum():
+            ids = self[word[:-1]] + self.bare[word[-1]]
+        else:
+            ids = self.encode(self.lead + word)
+        if len(self) < MEMO_WORDS:
+            self[word] = ids
+        return ids
+
+
+@lru_cache(maxsize=1)
+def encoder(tokenizer_path: str) -> tuple[Callable[[str], bytes], str]:
+    """A function from a text to its ids as bytes, and the integer type of those ids.
+
+    One process keeps it, and the words it remembers, for all its tasks.
     """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.encode_special_tokens = True
     kind = id_type(tokenizer)
-    end = b"" if end_id is None else np.array([end_id], kind).tobytes()
-    memo: dict[str, bytes] = {}
-
-    def ids(parts: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-        return [np.array(x.ids, kind).tobytes() for x in found]
-
-    def encode(rows: list[str]) -> list[bytes]:
-        split = [(" " + t).split(" ")[1:] for t in rows]
-        new = list({w for ws in split for w in ws[1:] if w not in memo})
-        alone = [bool(w) and not w[0].isspace() and not w[-1].isspace() for w in new]
-        known = dict(zip(new, ids([" " + w if ok else "" for w, ok in zip(new, alone)])))
-        whole = {w for w, ok in zip(new, alone) if not ok}
-        firsts = ids([ws[0] for ws in split])
-        out = []
-        for text, first, ws in zip(rows, firsts, split):
-            if whole and not whole.isdisjoint(ws[1:]) or ws[0][-1:].isspace() or len(ws) > 1 and not ws[0]:
-                out.append(ids([text])[0] + end)
-            else:
-                out.append(b"".join([first, *[memo.get(w) or known[w] for w in ws[1:]], end]))
-        for w in new[:max(0, MEMO_WORDS - len(memo))]:
-            if w not in whole:
-                memo[w] = known[w]
-        return out
+    code = "H" if kind == "<u2" else "I"
+
+    def whole(text: str) -> bytes:
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}{code}", *ids)
+
+    line_break = whole("\n")
+    piece = lambda text: line_break if text == "\n" else whole(text)
+    first = WordIds(piece, "")
+    later = WordIds(piece, " ", first)
+
+    def encode(text: str) -> bytes:
+        words = text.split(" ")
+        try:
+            return first[words[0]] + b"".join(map(later.__getitem__, words[1:]))
+        except Whole:
+            return whole(text)
 
     return encode, kind
 
@@ -87,14 +109,16 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
     only those of the attempt that counted are in the manifest.
     """
     def write(batches):
-        encode, kind = encoder(tokenizer_path, end_id)
+        encode, kind = encoder(tokenizer_path)
+        end = b"" if end_id is None else np.array([end_id], kind).tobytes()
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root)
         name, ends, ids = f"tokens-{uuid.uuid4().hex}", [0], []
         with store.open_output_stream(f"{root}/{name}.bin") as out:
             for batch in batches:
                 for part in slices(batch):
-                    for doc, data in zip(part.column("doc").to_pylist(), encode(texts(part))):
+                    for doc, text in zip(part.column("doc").to_pylist(), texts(part)):
+                        data = encode(text) + end
                         out.write(data)
                         ids.append(doc)
                         ends.append(ends[-1] + len(data) // np.dtype(kind).itemsize)
