@@ -132,8 +132,8 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     files = (rows.repartitionByRange(parts, "doc", "hash").sortWithinPartitions("doc", "hash")
              .mapInArrow(write, "file string, kind string, n_docs bigint, n_tokens bigint"))
-    # One row for each file.
-    found = files.withColumn("part", F.spark_partition_id()).orderBy("part").collect()
+    # One row for each file. They are put in order here, as a sort in Spark would run the encoding twice.
+    found = sorted(files.withColumn("part", F.spark_partition_id()).collect(), key=lambda r: r["part"])
     base = np.cumsum([0, *[r["n_tokens"] for r in found]]).tolist()
     manifest = [(f"{folder}/{r['file']}", r["kind"], r["n_docs"], r["n_tokens"], b) for r, b in zip(found, base)]
     return docs.sparkSession.createDataFrame(
