@@ -108,7 +108,8 @@ def dropped_lines(docs: DataFrame, least_length: int = 20, least_documents: int
     holders = edge.select("high", "low", "doc").distinct()
     settled = (holders.groupBy("high", "low").agg(F.count("*").alias("holders"), F.max("doc").alias("largest"))
                .where(F.col("holders") >= least_documents))
-    crossing = edge.join(settled, ["high", "low"]).where("doc != largest")
+    # At most two keys of each partition are open, so their totals fit every task.
+    crossing = edge.join(F.broadcast(settled), ["high", "low"]).where("doc != largest")
     columns = ["doc", "text_hash", "position"]
     return judged.where("not open").select(*columns).unionAll(crossing.select(*columns))
 
