@@ -28,10 +28,11 @@ def slices(batch: pa.RecordBatch, limit: int = SLICE_BYTES) -> Iterator[pa.Recor
         start = end
 
 
-def map_slices(df: DataFrame, make: Callable[[], Callable], schema: str) -> DataFrame:
+def map_slices(df: DataFrame, make: Callable[[], Callable], schema: str,
+               limit: int = SLICE_BYTES) -> DataFrame:
     """Rows that ``make()`` returns for each slice of ``df``, which has a ``text`` column.
 
-    ``make`` runs once in every task and returns a function from a record
+    A slice takes about ``limit`` bytes of text. ``make`` runs once in every task and returns a function from a record
     batch to a dict of equally long columns, named as in ``schema``.
     """
     arrow = to_arrow_schema(StructType.fromDDL(schema))
@@ -39,7 +40,7 @@ def map_slices(df: DataFrame, make: Callable[[], Callable], schema: str) -> Data
     def run(batches):
         function = make()
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit):
                 columns = function(part)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(columns[f.name], type=f.type) for f in arrow], schema=arrow)

@@ -33,6 +33,8 @@ from lading.llm.batches import map_slices, texts
 
 #: How SentencePiece writes a space, and what stands for that sign where a text has it.
 SPACE, LITERAL = "▁", "\ud800"
+#: Text bytes whose lattices are held at once; each takes about a hundred times as much memory.
+LATTICE_BYTES = 1 << 19
 
 
 class Pieces:
@@ -180,7 +182,7 @@ def sample_pieces(docs: DataFrame, model_path: str, sharpness: float = 1.0, seed
         return sample
 
     return map_slices(docs.select("doc_id", "text"), make,
-                      "doc_id bigint, n_tokens bigint, lossless boolean, token_ids array<int>")
+                      "doc_id bigint, n_tokens bigint, lossless boolean, token_ids array<int>", LATTICE_BYTES)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
