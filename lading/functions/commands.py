@@ -21,8 +21,15 @@ MISSING_FILE = "missing_file"
 
 
 def parsed(value: Column) -> Column:
-    """The message value as a variant; null for null, empty or malformed text."""
-    return F.try_parse_json(value)
+    """The message value as a variant; null for null, empty or malformed text.
+
+    The parser stops after the first JSON value, so text after it would pass.
+    Wrapped in an object and in an array, only a single value parses both ways.
+    An object that repeats a key is malformed.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit('{"v":'), value, F.lit("}")))
+    alone = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]"))).isNotNull()
+    return F.when(alone, F.try_variant_get(wrapped, "$.v", "variant"))
 
 
 def _field(v: Column, key: str) -> Column:

@@ -14,7 +14,6 @@ per map task. The seen-id anti-join reads only the target's key column.
 
 from __future__ import annotations
 
-import time
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -24,7 +23,8 @@ from pyspark.sql import functions as F
 from lading.functions import records as R
 from lading.operators.dedup import drop_seen, first_per_key
 from lading.plans.feed import to_activities
-from lading.session import fresh_dir
+from lading.plans.runs import run_import
+from lading.session import fresh_dir, stored
 from lading.sinks import tables as sinks
 from lading.sources import archives as A
 from lading.sources.tables import read_table
@@ -87,7 +87,9 @@ class ArchiveImport:
     def winners(self) -> DataFrame:
         """The earliest valid line of each id, with its path and line number."""
         keep = ["name", "time_of_start"] + [c for c in ORDER if c not in self.order]
-        return first_per_key(self.valid, ["id"], self.order, keep)
+        # As a bigint, the type of the target's key, the id is shuffled only once.
+        valid = self.valid.withColumn("id", F.col("id").cast("bigint"))
+        return first_per_key(valid, ["id"], self.order, keep)
 
     @cached_property
     def loaded(self) -> DataFrame:
@@ -127,25 +129,16 @@ class ArchiveImport:
                         (F.coalesce("valid", zero) - F.coalesce("loaded", zero)).alias("duplicates"),
                         F.coalesce("rejected", zero).alias("rejected")))
 
-    def run(self, spark: SparkSession, target: str, rejects: str, report: str) -> dict:
-        """Import into the Parquet table at ``target`` and write quarantine and report.
+    def prepare(self) -> None:
+        """Frame the archives once; rows, quarantine and report then read the stored lines."""
+        self.framed = stored(self.framed, "framed-lines")
 
-        The framed lines are written once to the shared checkpoint folder,
-        so the archives are unzipped once even though rejects, rows and
-        report all read them. The append keeps ``target`` keyed on
-        ``ACT_ID``. Returns the row counts and the elapsed seconds.
-        """
-        start = time.time()
-        framed = self.framed.checkpoint(eager=True)
-        run = ArchiveImport(self.files, self.seen, self.source_tz, self.max_bytes, self.order)
-        run.__dict__["framed"] = framed
-        bad_files = run.failures.select("path", F.lit(None).cast("bigint").alias("line_no"),
-                                        F.lit(None).cast("string").alias("line"), "error")
-        run.rejects.unionByName(bad_files).write.mode("append").parquet(rejects)
-        appended = sinks.keyed_append(spark, run.activities, target, "ACT_ID")
-        secs = time.time() - start
-        run.report.withColumn("elapsed_s", F.lit(secs)).write.mode("append").parquet(report)
-        return {"appended": appended, "elapsed_s": secs}
+    @cached_property
+    def quarantine(self) -> DataFrame:
+        """What an import sets aside: bad archives (no line) and bad lines, with the reason."""
+        bad_files = self.failures.select("path", F.lit(None).cast("bigint").alias("line_no"),
+                                         F.lit(None).cast("string").alias("line"), "error")
+        return self.rejects.unionByName(bad_files)
 
 
 def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,23 +192,23 @@ def utf8_repair_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def isolate_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archives set aside as unreadable or without a data entry."""
     scan = A.scan_archives(_landed(spark, data_dir))
-    return scan.where(F.col("error").isNotNull()).select("path", "error")
+    return stored(scan.where(F.col("error").isNotNull()).select("path", "error"), "bad-archives")
 
 
 def import_activities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New activity rows from every landed archive (first valid line per id)."""
-    return _run(spark, data_dir).activities
+    """New activity rows from every landed archive, appended to a fresh table."""
+    return run_import(spark, _run(spark, data_dir), fresh_dir(spark, "archive-import"))
 
 
 def import_activities_in_zone(spark: SparkSession, data_dir: str,
                               source_tz: str = "America/New_York") -> DataFrame:
     """The archive import with start times read as local times of ``source_tz``."""
-    return _run(spark, data_dir, source_tz=source_tz).activities
+    return run_import(spark, _run(spark, data_dir, source_tz=source_tz), fresh_dir(spark, "archive-import"))
 
 
 def archive_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive import's quarantine of bad lines after line 1."""
-    return ArchiveImport(_landed(spark, data_dir), None).rejects
+    return stored(ArchiveImport(_landed(spark, data_dir), None).rejects, "archive-rejects")
 
 
 def import_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,7 +262,7 @@ def import_one_file(spark: SparkSession, data_dir: str, name: str | None = None,
         files = files.where(F.lit(False))
     else:
         files = files.where(F.col("path") == F.lit(import_dir + name))
-    return ArchiveImport(files, _current(spark, data_dir)).activities
+    return run_import(spark, ArchiveImport(files, _current(spark, data_dir)), fresh_dir(spark, "file-import"))
 
 
 def throttled_load(spark: SparkSession, data_dir: str, group_size: int = 100, groups_per_trigger: int = 2,

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from lading.functions import commands as C
 from lading.plans.archives import ArchiveImport
-from lading.session import fresh_dir
+from lading.plans.runs import run_import
+from lading.session import fresh_dir, stored
 from lading.sinks import messages as M
 from lading.sources.tables import read_table
 
@@ -174,6 +175,8 @@ def validate_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's command, or the reason it is rejected."""
     checked = validated(unique_messages(_events(spark, data_dir)))
     ok = F.col("error").isNull()
+    rejected = checked.where(~ok).select(*MESSAGE_KEY, "msg_key", "msg_value", "msg_ts", "error")
+    stored(rejected, "rejected-messages")
     return checked.select(*MESSAGE_KEY, F.when(ok, F.col("timestamp")).alias("timestamp"),
                           F.when(ok, F.col("filename")).alias("filename"), "error")
 
@@ -256,5 +259,11 @@ def command_publish(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def import_announced_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New activity rows from the files the command topic announces."""
-    return _run(spark, data_dir).activities
+    """New activity rows from the announced files, appended to a fresh table.
+
+    Rejected messages and commands whose file never landed are written beside it.
+    """
+    job, folder = _run(spark, data_dir), fresh_dir(spark, "command-import")
+    job.rejected.write.parquet(f"{folder}/rejected_messages")
+    job.missing.write.parquet(f"{folder}/missing_files")
+    return run_import(spark, job.archives, folder)

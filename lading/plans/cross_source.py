@@ -23,7 +23,8 @@ from lading.functions import records as R
 from lading.operators.dedup import drop_seen, first_per_key
 from lading.plans.archives import ArchiveImport
 from lading.plans.feed import FeedImport, to_activities
-from lading.sinks import tables as sinks
+from lading.plans.runs import run_import
+from lading.session import fresh_dir
 from lading.sources.tables import read_table
 
 ARCHIVE = "archive"
@@ -55,7 +56,7 @@ class CrossSourceImport:
 
     @cached_property
     def loaded(self) -> DataFrame:
-        winners = first_per_key(self.candidates, ["id"], ORDER, ["name", "time_of_start"])
+        winners = first_per_key(self.candidates.withColumn("id", F.col("id").cast("bigint")), ["id"], ORDER, ["name", "time_of_start"])
         if self.seen is None:
             return winners
         return drop_seen(winners, self.seen.select(F.col("ACT_ID").alias("id")), "id")
@@ -66,7 +67,7 @@ class CrossSourceImport:
         return to_activities(self.loaded, extra=["source"])
 
     @cached_property
-    def rejects(self) -> DataFrame:
+    def quarantine(self) -> DataFrame:
         """Bad archives and bad lines of both sources: source, file, line_no, line, error."""
         bad_files = self.archives.failures.select(
             F.lit(ARCHIVE).alias("source"), F.col("path").alias("file"),
@@ -77,10 +78,12 @@ class CrossSourceImport:
             F.lit(FEED).alias("source"), F.col("file_name").alias("file"), "line_no", "line", "error")
         return bad_files.unionByName(bad_archive_lines).unionByName(bad_feed_lines)
 
-    def run(self, spark: SparkSession, target: str, rejects: str) -> int:
-        """Write the quarantine and append new rows to the Parquet target; returns rows appended."""
-        self.rejects.write.mode("append").parquet(rejects)
-        return sinks.keyed_append(spark, self.activities.drop("source"), target, "ACT_ID")
+    #: Counts by file are those of the two sources' own imports.
+    report = None
+
+    def prepare(self) -> None:
+        """Frame the archives once."""
+        self.archives.prepare()
 
 
 def cross_source_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,4 +91,4 @@ def cross_source_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     run = CrossSourceImport(read_table(spark, data_dir, "landed_files"),
                             read_table(spark, data_dir, "feed_lines"),
                             read_table(spark, data_dir, "activities_current"))
-    return run.activities
+    return run_import(spark, run, fresh_dir(spark, "cross-source-import"))

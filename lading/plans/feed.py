@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 
 from lading.functions import records as R
 from lading.operators.dedup import drop_seen, first_per_key
+from lading.plans.runs import run_import
+from lading.session import fresh_dir, stored
+from lading.sinks.tables import keyed_append
 from lading.sources.tables import read_table
 
 ORDER = ["landed_at", "file_name", "line_no"]
@@ -69,6 +72,11 @@ class FeedImport:
                 .select("file_name", "line_no", "line", "error", "landed_at")
                 .dropDuplicates(LINE_KEY))
 
+    @cached_property
+    def quarantine(self) -> DataFrame:
+        """What an import sets aside: file, position, text and reason."""
+        return self.rejects.select("file_name", "line_no", "line", "error")
+
     @cached_property
     def valid(self) -> DataFrame:
         """Valid lines, copies included."""
@@ -77,7 +85,9 @@ class FeedImport:
     @cached_property
     def winners(self) -> DataFrame:
         """The earliest valid line of each id, with where it came from."""
-        return first_per_key(self.valid, ["id"], ORDER, ["name", "time_of_start"])
+        # As a bigint, the type of the target's key, the id is shuffled only once.
+        valid = self.valid.withColumn("id", F.col("id").cast("bigint"))
+        return first_per_key(valid, ["id"], ORDER, ["name", "time_of_start"])
 
     @cached_property
     def loaded(self) -> DataFrame:
@@ -208,7 +218,7 @@ def parse_records_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_rejects_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine of the feed import: file, position, text and reason."""
     run = FeedImport(_feed(spark, data_dir), None)
-    return run.rejects.select("file_name", "line_no", "line", "error")
+    return stored(run.quarantine, "feed-rejects")
 
 
 def project_activities_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,8 +243,9 @@ def dedup_against_seen_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def import_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New activity rows from the feed: first valid line per id, seen ids skipped."""
-    return FeedImport(_feed(spark, data_dir), _current(spark, data_dir)).activities
+    """New activity rows from the feed, appended to a fresh table with quarantine and report."""
+    job = FeedImport(_feed(spark, data_dir), _current(spark, data_dir))
+    return run_import(spark, job, fresh_dir(spark, "feed-import"))
 
 
 def feed_import_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,7 +334,8 @@ def daily_incremental_import(spark: SparkSession, data_dir: str) -> DataFrame:
     Day d loads an id exactly when its earliest valid line overall falls on
     day d and the target did not hold it, because landing order sorts days
     first. So one pass over all days gives each day's result as if the days
-    had been imported one after another (see ``run_daily_imports``).
+    had been imported one after another. A day whose files hold only line 1
+    has zeros.
     """
     run = FeedImport(_feed(spark, data_dir), _current(spark, data_dir))
     lines = run.parsed.dropDuplicates(LINE_KEY).select(
@@ -331,7 +343,7 @@ def daily_incremental_import(spark: SparkSession, data_dir: str) -> DataFrame:
     per_day = lines.groupBy("day").agg(
         F.count_if(F.col("error").isNotNull()).alias("rejected"),
         F.count_if(F.col("error").isNull()).alias("valid"))
-    files_days = skip_header(run.feed).select(_utc_day(F.col("landed_at")).alias("day")).distinct()
+    files_days = run.feed.select(_utc_day(F.col("landed_at")).alias("day")).distinct()
     loaded = run.loaded.groupBy(_utc_day(F.col("landed_at")).alias("day")).agg(F.count(F.lit(1)).alias("loaded"))
     return (files_days.join(per_day, "day", "left").join(loaded, "day", "left")
             .select("day",
@@ -342,7 +354,7 @@ def daily_incremental_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_counts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newly loaded activities per UTC start day."""
-    acts = import_feed_lines(spark, data_dir)
+    acts = FeedImport(_feed(spark, data_dir), _current(spark, data_dir)).activities
     return (acts.groupBy(F.substring("START_TIME", 1, 10).cast("date").alias("day"))
             .agg(F.count(F.lit(1)).alias("activities")))
 
@@ -355,8 +367,11 @@ def headerless_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyed_append_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The target after appending the first valid row of each new id."""
-    current = _current(spark, data_dir)
-    candidates = to_activities(FeedImport(_feed(spark, data_dir), None).winners)
-    new = drop_seen(candidates, current, "ACT_ID")
-    return current.unionByName(new)
+    """The target after appending the first valid row of each new id.
+
+    The target is a fresh table that starts with the current activities.
+    """
+    target = f"{fresh_dir(spark, 'keyed-append')}/activities"
+    keyed_append(spark, _current(spark, data_dir), target)
+    keyed_append(spark, to_activities(FeedImport(_feed(spark, data_dir), None).winners), target)
+    return spark.read.parquet(target)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _ROOT_KEY = "spark.checkpoint.dir"
 
@@ -27,14 +27,14 @@ def shared_root(spark: SparkSession) -> str:
     seen by other executors or survive the loss of this one, so the setting
     is required there.
     """
-    root = spark.conf.get(_ROOT_KEY, None)
+    root = spark.conf.get(_ROOT_KEY, None) or spark.sparkContext.getConf().get(_ROOT_KEY, None)
     if not root:
-        root = spark.sparkContext.getConf().get(_ROOT_KEY, None)
+        # Set by an earlier call: the setting itself is fixed once a session runs.
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise NoSharedFolder(f"set {_ROOT_KEY} to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="lading-")
-        spark.conf.set(_ROOT_KEY, root)
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
@@ -44,6 +44,17 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/lading/{name}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a new shared folder and read again from there.
+
+    Later steps start from the files, so a lost executor costs no more than
+    its own tasks and nothing before the write runs twice.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
