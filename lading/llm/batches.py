@@ -1,4 +1,4 @@
-"""Shared helpers: Python functions over Arrow slices of bounded size, and stored tables."""
+"""Run Python functions over Arrow slices of bounded size."""
 
 from __future__ import annotations
 
@@ -11,8 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lading.session import fresh_dir
-
 #: Text bytes handed to a function at once; a longer text forms a slice of its own.
 SLICE_BYTES = 4 << 20
 
@@ -51,14 +49,3 @@ def map_slices(df: DataFrame, make: Callable[[], Callable], schema: str,
 def texts(batch: pa.RecordBatch) -> list[str]:
     """The ``text`` column with null read as empty."""
     return [t or "" for t in batch.column("text").to_pylist()]
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the session's shared folder and read again.
-
-    Later stages then start from the files, so a lost executor costs no more
-    than its own tasks.
-    """
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -30,7 +30,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lading.llm.batches import map_slices, stored, texts
+from lading.llm.batches import map_slices, texts
+from lading.session import stored
 
 SPACE = b" \t\n\x0b\x0c\r"
 #: Lines of one range partition: about 40 MB of hashes and positions.

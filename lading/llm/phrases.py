@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lading.llm.batches import map_slices, stored, texts
+from lading.llm.batches import map_slices, texts
+from lading.session import stored
 
 #: Turns every ASCII character that is no digit or small letter into a blank.
 BLANKED = bytes(c if c >= 0x80 or chr(c).isalnum() and not chr(c).isupper() else 0x20 for c in range(256))
