@@ -54,22 +54,28 @@ def train_dictionaries(docs: DataFrame, texts_per_language: int = 300, passage:
 class Classifier:
     """Compressors of all languages."""
 
-    def __init__(self, dictionaries: dict[str, bytes], level: int = 12):
+    def __init__(self, dictionaries: dict[str, bytes], margin: float = 0.002, level: int = 12):
+        self.margin = margin
         self.compressors = {}
         for lang, content in sorted(dictionaries.items()):
             data = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             data.precompute_compress(level=level)
             self.compressors[lang] = zstandard.ZstdCompressor(level=level, dict_data=data, write_content_size=False)
 
-    def classify(self, text: str) -> tuple[str, float]:
-        """The language and its lead over the next one, from 0 to 1."""
+    def classify(self, text: str) -> tuple[str, float, bool]:
+        """The language, its lead over the next one from 0 to 1, and whether it is rejected.
+
+        Sizes are whole bytes, so the margin says nothing about a text where
+        it comes to less than one; such a text is not rejected.
+        """
         if not self.compressors or not LETTER.search(text):
-            return UNDETERMINED, 0.0
+            return UNDETERMINED, 0.0, True
         raw = plain(text)
         windows = [raw[i:i + WINDOW] for i in range(0, len(raw), WINDOW)]
         sizes = sorted((sum(len(c.compress(w)) for w in windows), lang) for lang, c in self.compressors.items())
         (best, lang), second = sizes[0], sizes[min(1, len(sizes) - 1)][0]
-        return lang, 1 - best / second if len(sizes) > 1 else 1.0
+        lead = 1 - best / second if len(sizes) > 1 else 1.0
+        return lang, lead, lead < self.margin and second * self.margin >= 1
 
 
 def identify(docs: DataFrame, dictionaries: dict[str, bytes], margin: float = 0.002) -> DataFrame:
@@ -78,11 +84,10 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], margin: float = 0.
 
     @F.pandas_udf(result)
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        classifier = Classifier(dictionaries)
+        classifier = Classifier(dictionaries, margin)
         for batch in batches:
             found = [classifier.classify(t or "") for t in batch]
-            yield pd.DataFrame({"lang_pred": [lang for lang, _ in found], "score": [s for _, s in found],
-                                "rejected": [lang == UNDETERMINED or s < margin for lang, s in found]})
+            yield pd.DataFrame(found, columns=["lang_pred", "score", "rejected"])
 
     named = docs.withColumn("__found", predict("text"))
     return named.withColumns({c: F.col("__found")[c] for c in ("lang_pred", "score", "rejected")}).drop("__found")
