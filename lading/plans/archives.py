@@ -37,8 +37,8 @@ OK = "ok"
 class ArchiveImport:
     """One run of the archive import.
 
-    ``files`` has at least ``path`` and ``content`` (the ``landed_files``
-    columns); ``seen`` holds ``ACT_ID`` of rows already loaded, or is None.
+    ``files`` has ``path``, and ``content`` unless the files are to be opened
+    where they lie; ``seen`` holds ``ACT_ID`` of rows already loaded, or is None.
     ``order`` lists the columns that rank lines for first-wins; any of them
     other than ``path`` and ``line_no`` must be columns of ``files`` and are
     carried through the framing step.
@@ -224,23 +224,25 @@ def batch_rows(spark: SparkSession, data_dir: str, size: int = 100) -> DataFrame
 def insert_groups(loaded: DataFrame, size: int = 100) -> DataFrame:
     """Group sizes of ``(path, batch_no)`` with ``batch_no = (n - 1) div size``.
 
-    ``n`` is the row's rank by ``line_no`` within its path. The rank is a
-    per-file window, so the rows of one file meet in one task; each file's
-    rows are at most its line count, and the per-id dedup before this has
-    already removed the hot id's copies.
+    ``n`` is the row's rank by ``line_no`` within its path, so all groups of a
+    file but its last are full, and the file's row count gives their sizes.
     """
-    return (with_group_no(loaded, size).groupBy("path", "batch_no")
-            .agg(F.count(F.lit(1)).alias("rows")))
+    per_file = loaded.groupBy("path").agg(F.count(F.lit(1)).alias("n"))
+    groups = per_file.select("path", "n", F.explode(F.expr(f"sequence(0L, (n - 1) div {size})")).alias("g"))
+    return groups.select("path", F.col("g").cast("int").alias("batch_no"),
+                         F.least(F.lit(size).cast("bigint"), F.col("n") - F.col("g") * size).alias("rows"))
 
 
 def with_group_no(loaded: DataFrame, size: int = 100) -> DataFrame:
+    """Each loaded row with the number of its insert group."""
     n = F.row_number().over(Window.partitionBy("path").orderBy("line_no"))
     return loaded.withColumn("batch_no", F.floor((n - 1) / size).cast("int"))
 
 
 def duplicate_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed files sharing a content digest, with the group's first path."""
-    files = _landed(spark, data_dir).select("path", "modified_at", F.md5("content").alias("digest"))
+    files = stored(_landed(spark, data_dir).select("path", "modified_at", F.md5("content").alias("digest")),
+                   "archive-digests")
     groups = files.groupBy("digest").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min(F.struct("modified_at", "path"))["path"].alias("first_path"))
@@ -252,7 +254,8 @@ def import_one_file(spark: SparkSession, data_dir: str, name: str | None = None,
                     import_dir: str = "/data/import/") -> DataFrame:
     """Import the single archive ``import_dir + name``; empty when it did not land.
 
-    Without a ``name``, the first landed file by path is imported.
+    Without a ``name``, the first landed file by path is imported. A name that
+    did not land is written to ``missing_files``.
     """
     files = _landed(spark, data_dir)
     if name is None:
@@ -262,7 +265,10 @@ def import_one_file(spark: SparkSession, data_dir: str, name: str | None = None,
         files = files.where(F.lit(False))
     else:
         files = files.where(F.col("path") == F.lit(import_dir + name))
-    return run_import(spark, ArchiveImport(files, _current(spark, data_dir)), fresh_dir(spark, "file-import"))
+    folder = fresh_dir(spark, "file-import")
+    wanted = spark.range(1).select(F.lit(name).alias("filename"))
+    wanted.join(files.select("path"), F.lit(True), "left_anti").write.parquet(f"{folder}/missing_files")
+    return run_import(spark, ArchiveImport(files, _current(spark, data_dir)), folder)
 
 
 def throttled_load(spark: SparkSession, data_dir: str, group_size: int = 100, groups_per_trigger: int = 2,

@@ -9,8 +9,8 @@ once, ranked by its earliest valid message in arrival order
 ``(msg_ts, msg_partition, msg_offset)``.
 
 Every step is a DataFrame transform. The listing side of the resolve join
-reads only the ``path`` column, never file contents; only announced files
-are opened.
+reads only the ``path`` column, never file contents. Over a directory
+listing only announced files are opened.
 """
 
 from __future__ import annotations
@@ -59,28 +59,12 @@ def resolve(names: DataFrame, landed: DataFrame, import_dir: str = IMPORT_DIR) -
                          .otherwise(F.lit(C.MISSING_FILE)).alias("status"))
 
 
-# Largest announced-path list (in bytes) broadcast to the landed files.
-BROADCAST_LIMIT_BYTES = 64 << 20
-
-
-def announced_files(landed: DataFrame, announced: DataFrame) -> DataFrame:
-    """The landed files (with their content) whose ``path`` is in ``announced``.
+class CommandImport:
+    """One batch run of the command-driven import.
 
-    A shuffle join here would move every archive's bytes, so the announced
-    list (a path and three numbers per file) is broadcast when its measured
-    size is under ``BROADCAST_LIMIT_BYTES``; the size is one aggregate that
-    returns two numbers to the driver. A larger list falls back to a
-    shuffle join on ``path``.
+    ``landed`` is a directory listing (``path``), or a table that also holds
+    the bytes of each file in ``content``.
     """
-    row = announced.agg(F.count(F.lit(1)).alias("n"),
-                        F.sum(F.octet_length("path")).alias("chars")).first()
-    size = int(row["n"] or 0) * 64 + int(row["chars"] or 0)
-    side = F.broadcast(announced) if size <= BROADCAST_LIMIT_BYTES else announced
-    return landed.join(side, "path")
-
-
-class CommandImport:
-    """One batch run of the command-driven import."""
 
     def __init__(self, events: DataFrame, landed: DataFrame, seen: DataFrame | None,
                  import_dir: str = IMPORT_DIR, source_tz: str = "UTC", done: DataFrame | None = None):
@@ -133,7 +117,9 @@ class CommandImport:
 
     @cached_property
     def archives(self) -> ArchiveImport:
-        files = announced_files(self.landed, self.announced)
+        # Written once, the list has a known size: Spark broadcasts it when it is small, so that
+        # a table's archive bytes stay where they are read.
+        files = self.landed.join(stored(self.announced, "announced-files"), "path")
         return ArchiveImport(files, self.seen, self.source_tz, order=[*ARRIVAL, "line_no"])
 
     @cached_property

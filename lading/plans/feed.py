@@ -287,10 +287,10 @@ def _unique_valid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def busiest_ids(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The ids on the most valid lines, with their share of all valid lines."""
-    valid = _unique_valid(spark, data_dir)
-    total = valid.select(F.count(F.lit(1))).scalar()
-    per_id = valid.groupBy("id").agg(F.count(F.lit(1)).alias("lines"),
-                                     F.countDistinct("file_name").alias("files"))
+    per_file = _unique_valid(spark, data_dir).groupBy("id", "file_name").agg(F.count(F.lit(1)).alias("lines"))
+    per_id = stored(per_file.groupBy("id").agg(F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("files")),
+                    "lines-per-id")
+    total = per_id.select(F.sum("lines")).scalar()
     best = per_id.orderBy(F.desc("lines"), F.asc("id")).limit(top)
     rank = F.row_number().over(Window.orderBy(F.desc("lines"), F.asc("id")))
     return best.select(rank.cast("int").alias("rank"), F.col("id").cast("bigint").alias("ACT_ID"),
@@ -328,28 +328,37 @@ def _utc_day(ts):
                       F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
-def daily_incremental_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per landing day: rows loaded, rejected and duplicate, days taken in order.
+def import_by_day(spark: SparkSession, feed: DataFrame, target: str) -> DataFrame:
+    """Import ``feed`` into the Parquet table ``target``, one landing day after another.
 
-    Day d loads an id exactly when its earliest valid line overall falls on
-    day d and the target did not hold it, because landing order sorts days
-    first. So one pass over all days gives each day's result as if the days
-    had been imported one after another. A day whose files hold only line 1
-    has zeros.
+    Each day's new ids are appended before the next day is looked at. Returns
+    per day with any file: rows loaded, rejected and duplicate. Lines are parsed
+    once and stored by day; only days and counts reach the driver.
     """
-    run = FeedImport(_feed(spark, data_dir), _current(spark, data_dir))
-    lines = run.parsed.dropDuplicates(LINE_KEY).select(
-        _utc_day(F.col("landed_at")).alias("day"), "error")
-    per_day = lines.groupBy("day").agg(
-        F.count_if(F.col("error").isNotNull()).alias("rejected"),
-        F.count_if(F.col("error").isNull()).alias("valid"))
-    files_days = run.feed.select(_utc_day(F.col("landed_at")).alias("day")).distinct()
-    loaded = run.loaded.groupBy(_utc_day(F.col("landed_at")).alias("day")).agg(F.count(F.lit(1)).alias("loaded"))
-    return (files_days.join(per_day, "day", "left").join(loaded, "day", "left")
-            .select("day",
-                    F.coalesce("loaded", F.lit(0)).cast("bigint").alias("loaded"),
-                    F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rejected"),
-                    (F.coalesce("valid", F.lit(0)) - F.coalesce("loaded", F.lit(0))).cast("bigint").alias("duplicates")))
+    day = _utc_day(F.col("landed_at")).alias("day")
+    keep = ["id", "name", "time_of_start", *ORDER]
+    parsed = FeedImport(feed, None).parsed.select(day, "error", *keep).dropDuplicates(LINE_KEY)
+    folder = fresh_dir(spark, "lines-by-day")
+    parsed.hint("rebalance", F.col("day")).write.partitionBy("day").parquet(folder)
+    lines = spark.read.schema(parsed.schema).parquet(folder)
+    per_day = lines.groupBy("day").agg(F.count_if(F.col("error").isNotNull()).alias("rejected"),
+                                       F.count_if(F.col("error").isNull()).alias("valid"))
+    counts = feed.select(day).distinct().join(per_day, "day", "left").na.fill(0).orderBy("day").collect()
+    done = []
+    for d in counts:
+        loaded = 0
+        if d["valid"]:
+            valid = lines.where((F.col("day") == F.lit(d["day"])) & F.col("error").isNull())
+            loaded = keyed_append(spark, to_activities(first_per_key(valid, ["id"], ORDER, keep[1:3])), target)
+        done.append((d["day"], loaded, d["rejected"], d["valid"] - loaded))
+    return spark.createDataFrame(done, "day date, loaded bigint, rejected bigint, duplicates bigint")
+
+
+def daily_incremental_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed import run day by day into a fresh table that starts with the current activities."""
+    target = f"{fresh_dir(spark, 'daily-import')}/activities"
+    keyed_append(spark, _current(spark, data_dir), target)
+    return import_by_day(spark, _feed(spark, data_dir), target)
 
 
 def activity_counts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

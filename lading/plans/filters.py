@@ -10,10 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lading.functions import records as R
 from lading.operators import bloom
 from lading.plans import feed
-from lading.session import fresh_dir
+from lading.session import fresh_dir, stored
 from lading.sources.tables import read_table
 
 SEEN = "id"
@@ -85,20 +84,15 @@ def bloom_save_load(spark: SparkSession, data_dir: str, store_root: str | None =
     return store.load(spark.newSession(), SEEN)
 
 
-def _dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid feed lines within the byte limit, one row per (file_name, line_no)."""
-    lines = feed.skip_header(read_table(spark, data_dir, "feed_lines")).dropDuplicates(feed.LINE_KEY)
-    return feed.parsed_lines(lines, max_bytes=R.MAX_LINE_BYTES).where(F.col("error").isNull())
-
-
 def dedup_bloom(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Lossy first-wins dedup of the valid feed lines through the stored filter ``id``.
 
     The updated filter is saved as a new version under ``store_root`` (a
     fresh folder under the shared root by default) before the kept rows
-    are returned.
+    are returned. Only the earliest line of an id can be kept, and later ones
+    set no new bit, so the lines are first reduced to that one.
     """
-    rows = _dedup_rows(spark, data_dir)
+    rows = stored(feed.FeedImport(read_table(spark, data_dir, "feed_lines"), None).winners, "first-lines")
     start = bloom.named(_filters(spark, data_dir), SEEN)
     kept, updated = bloom.first_to_set(rows, "id", feed.ORDER, start)
     store = bloom.FilterStore(store_root or fresh_dir(spark, "filters"))

@@ -66,10 +66,16 @@ class StreamJob:
 
 
 def replay_table(df: DataFrame, folder: str, order: Sequence[str], chunk_by: Sequence[str] | None = None,
-                 chunks: int = DEFAULT_CHUNKS) -> str:
-    """Write ``df`` under ``folder`` as ``chunks`` files in ``order``; returns ``folder``."""
-    write_replay(df, folder, order, chunk_by, chunks)
-    return folder
+                 chunks: int = DEFAULT_CHUNKS) -> tuple[str, int]:
+    """Write ``df`` under ``folder`` as files in ``order``, to be read in ``chunks`` micro-batches.
+
+    There are about as many files as tasks that read ``df``, so files keep
+    their size as the table grows. Returns ``folder`` and the files of one
+    micro-batch.
+    """
+    per_batch = -(-df.rdd.getNumPartitions() // chunks)
+    write_replay(df, folder, order, chunk_by, chunks * per_batch)
+    return folder, per_batch
 
 
 def _emitted(spark: SparkSession, folder: str, schema: T.StructType, cols: Sequence[str]) -> DataFrame:
@@ -89,19 +95,19 @@ _ACTIVITY_SCHEMA = T.StructType([
 def _feed_job(spark: SparkSession, data_dir: str, name: str, handler_for: Callable[[str], Handler],
               chunk_by: Sequence[str], chunks: int, job_dir: str | None) -> tuple[StreamJob, Handler]:
     job = job_dir or fresh_dir(spark, name)
-    source = replay_table(S.read_table(spark, data_dir, "feed_lines"), f"{job}/source", FEED_ORDER,
-                          chunk_by, chunks)
+    source, per_batch = replay_table(S.read_table(spark, data_dir, "feed_lines"), f"{job}/source", FEED_ORDER,
+                                     chunk_by, chunks)
     handler = handler_for(job)
-    return StreamJob(source, S.FEED_LINES, handler, f"{job}/checkpoint"), handler
+    return StreamJob(source, S.FEED_LINES, handler, f"{job}/checkpoint", per_batch), handler
 
 
 def _command_job(spark: SparkSession, data_dir: str, name: str, handler_for: Callable[[str], Handler],
                  chunks: int, job_dir: str | None) -> tuple[StreamJob, Handler]:
     job = job_dir or fresh_dir(spark, name)
-    source = replay_table(S.read_table(spark, data_dir, "upload_events"), f"{job}/source",
-                          MESSAGE_ORDER, None, chunks)
+    source, per_batch = replay_table(S.read_table(spark, data_dir, "upload_events"), f"{job}/source",
+                                     MESSAGE_ORDER, None, chunks)
     handler = handler_for(job)
-    return StreamJob(source, S.UPLOAD_EVENTS, handler, f"{job}/checkpoint"), handler
+    return StreamJob(source, S.UPLOAD_EVENTS, handler, f"{job}/checkpoint", per_batch), handler
 
 
 # ---------------------------------------------------------------- queries
@@ -149,10 +155,11 @@ def stream_dedup_by_expression(spark: SparkSession, data_dir: str, chunks: int =
                                stop_after_batch: int | None = None, job_dir: str | None = None) -> DataFrame:
     """Documents streamed in ``doc_id`` order; a text already seen is never emitted again."""
     job_dir = job_dir or fresh_dir(spark, "stream-digest")
-    source = replay_table(S.read_table(spark, data_dir, "documents"), f"{job_dir}/source", ["doc_id"],
-                          None, chunks)
+    texts = S.read_table(spark, data_dir, "documents").select("doc_id", "text")
+    source, per_batch = replay_table(texts, f"{job_dir}/source", ["doc_id"], None, chunks)
     handler = jobs.DigestStream(job_dir)
-    StreamJob(source, S.DOCUMENTS, handler, f"{job_dir}/checkpoint").run_with_restart(spark, stop_after_batch)
+    job = StreamJob(source, texts.schema, handler, f"{job_dir}/checkpoint", per_batch)
+    job.run_with_restart(spark, stop_after_batch)
     schema = T.StructType([T.StructField("doc_id", T.LongType())])
     return _emitted(spark, handler.rows, schema, ["doc_id"])
 
@@ -207,10 +214,11 @@ def stream_file_manifest(spark: SparkSession, data_dir: str, chunks: int = DEFAU
                          topic: str | None = None, bootstrap_servers: str | None = None) -> DataFrame:
     """One keyed load command per landed file, published as files are seen."""
     job_dir = job_dir or fresh_dir(spark, "manifest-stream")
-    source = replay_table(S.read_table(spark, data_dir, "landed_files"), f"{job_dir}/source",
-                          ["modified_at", "path"], None, chunks)
+    listing = S.read_table(spark, data_dir, "landed_files").drop("content")
+    source, per_batch = replay_table(listing, f"{job_dir}/source", ["modified_at", "path"], None, chunks)
     handler = jobs.ManifestStream(job_dir, topic, bootstrap_servers)
-    StreamJob(source, S.LANDED_FILES, handler, f"{job_dir}/checkpoint").run_with_restart(spark, stop_after_batch)
+    job = StreamJob(source, listing.schema, handler, f"{job_dir}/checkpoint", per_batch)
+    job.run_with_restart(spark, stop_after_batch)
     schema = T.StructType([T.StructField(c, T.StringType()) for c in ("filename", "msg_key", "msg_value")])
     return _emitted(spark, handler.stamped, schema, ["filename", "msg_key", "msg_value"])
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lading.session import list_dirs, path_exists
 
@@ -47,15 +48,41 @@ def keyed_append_batch(spark: SparkSession, rows: DataFrame, target: str, batch_
     """
     keys = [key] if isinstance(key, str) else list(key)
     new = rows
-    earlier = earlier_batches(spark, target, batch_id)
-    if earlier is not None:
-        new = rows.join(earlier.select(*keys), keys, "left_anti")
+    for earlier in earlier_keys(spark, target, batch_id, rows.select(*keys).schema):
+        new = new.join(earlier, keys, "left_anti")
     obs = Observation(f"keyed_append_{batch_id}")
     counted = new.observe(obs, F.count(F.lit(1)).alias("rows"))
     write_batch_partition(counted, target, batch_id)
     return int(obs.get["rows"])
 
 
+# Batches whose keys are gathered into one part of the key table.
+KEY_BLOCK = 32
+
+
+def earlier_keys(spark: SparkSession, target: str, batch_id: int, schema: T.StructType) -> list[DataFrame]:
+    """Key columns of all batches before ``batch_id``, as up to two tables to join with.
+
+    The first batch after each ``KEY_BLOCK`` batches copies their keys to the
+    table ``{target}_keys``, in files of a good size. A batch therefore reads
+    few files however long the stream has run. Like a batch, a block owns its
+    partition, which a replay writes again.
+    """
+    table, block = f"{target}_keys", batch_id // KEY_BLOCK
+    rows = earlier_batches(spark, target, batch_id, schema)
+    if rows is not None and block and batch_id % KEY_BLOCK == 0:
+        last = rows.where(F.col("batch_id") >= batch_id - KEY_BLOCK).drop("batch_id")
+        (last.withColumn("block", F.lit(block - 1).cast("bigint")).hint("rebalance")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("block").parquet(table))
+    found = []
+    if any(d.startswith("block=") for d in list_dirs(spark, table)):
+        keys = spark.read.schema(T.StructType([*schema, T.StructField("block", T.LongType())])).parquet(table)
+        found.append(keys.where(F.col("block") < block).drop("block"))
+    if rows is not None and batch_id % KEY_BLOCK:
+        found.append(rows.where(F.col("batch_id") >= block * KEY_BLOCK).drop("batch_id"))
+    return found
+
+
 def write_batch_partition(rows: DataFrame, folder: str, batch_id: int) -> None:
     """Replace partition ``batch_id=N`` of the Parquet table at ``folder`` with ``rows``.
 
@@ -76,20 +103,31 @@ def _batch_ids(spark: SparkSession, folder: str) -> list[int]:
     return [int(d.split("=", 1)[1]) for d in list_dirs(spark, folder) if d.startswith("batch_id=")]
 
 
-def earlier_batches(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
+def earlier_batches(spark: SparkSession, folder: str, batch_id: int,
+                    schema: T.StructType | None = None) -> DataFrame | None:
     """Rows written by batches before ``batch_id``, or None when there are none.
 
+    ``schema`` names the columns to read, all by default.
+
     A batch that wrote no rows leaves no partition, so only the partition
     folders are listed before the table is read.
     """
     if not any(b < batch_id for b in _batch_ids(spark, folder)):
         return None
-    return spark.read.parquet(folder).where(F.col("batch_id") < batch_id)
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(T.StructType([*schema, T.StructField("batch_id", T.LongType())]))
+    return reader.parquet(folder).where(F.col("batch_id") < batch_id)
+
+
+def has_batch(spark: SparkSession, folder: str, batch_id: int) -> bool:
+    """Whether batch ``batch_id`` has written rows to ``folder``."""
+    return batch_id in _batch_ids(spark, folder)
 
 
 def batch_rows(spark: SparkSession, folder: str, batch_id: int, like: DataFrame) -> DataFrame:
     """Rows written by batch ``batch_id``, or no rows with the columns of ``like``."""
-    if batch_id not in _batch_ids(spark, folder):
+    if not has_batch(spark, folder, batch_id):
         return like.where(F.lit(False))
     return spark.read.parquet(folder).where(F.col("batch_id") == batch_id).drop("batch_id")
 

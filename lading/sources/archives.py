@@ -7,6 +7,11 @@ data entry, streams it in bounded chunks and hands numbered lines back to
 the JVM through Arrow. Everything after that (parsing, dedup, joins) is
 native Spark.
 
+Files come as rows with their bytes in ``content``, or as a listing without
+that column. The task that frames a listed file opens it by its ``path``
+and reads it in pieces, so files that a plan has filtered out are never
+opened and an archive may be larger than a binary column can hold.
+
 The data entry of an archive is the first entry, in stored order, whose
 name has no ``/`` and contains ``.csv`` in any case. An archive that is not
 a complete zip is ``bad_archive``; one without such an entry is
@@ -16,11 +21,13 @@ a complete zip is ``bad_archive``; one without such an entry is
 from __future__ import annotations
 
 import io
+import re
 import sys
 import zipfile
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -68,14 +75,27 @@ def is_data_entry(name: str) -> bool:
     return "/" not in name and ".csv" in name.lower()
 
 
-def _open(content: bytes):
-    """``(zipfile, entries, chosen, error)`` for the bytes of one file.
+def _open_file(path: str):
+    """A seekable reader of the file at ``path``, a plain path or a file-system URI.
+
+    A file that cannot be opened raises, so Spark tries the task again.
+    """
+    scheme, authority, name = re.fullmatch(r"(?:([\w+.-]+):)?(?://([^/]*))?(/.*)", path, re.S).groups()
+    if scheme in (None, "file"):
+        return open(name, "rb")
+    store, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority or ''}/")
+    return store.open_input_file(root.rstrip("/") + name)
+
+
+def _open(row: dict):
+    """``(zipfile, entries, chosen, error)`` for one file, from its bytes or its path.
 
     The chosen entry is decompressed once and its checksum verified, so a
     damaged archive is refused before any of its lines is used.
     """
+    source = io.BytesIO(row["content"]) if "content" in row else _open_file(row["path"])
     try:
-        zf = zipfile.ZipFile(io.BytesIO(content))
+        zf = zipfile.ZipFile(source)
         infos = zf.infolist()
     except Exception:
         return None, [], None, BAD_ARCHIVE
@@ -100,7 +120,7 @@ def _scan_batches(batches: Iterator[pd.DataFrame], carry: Sequence[str]) -> Iter
         out = []
         for row in pdf.itertuples(index=False):
             r = row._asdict()
-            zf, _, chosen, error = _open(r["content"])
+            zf, _, chosen, error = _open(r)
             out.append({"path": r["path"],
                         "entry": chosen.filename if chosen else None,
                         "entry_bytes": chosen.file_size if chosen else None,
@@ -111,8 +131,9 @@ def _scan_batches(batches: Iterator[pd.DataFrame], carry: Sequence[str]) -> Iter
 def _entry_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         out = []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            zf, infos, chosen, error = _open(content)
+        for row in pdf.to_dict("records"):
+            path = row["path"]
+            zf, infos, chosen, error = _open(row)
             if error == BAD_ARCHIVE:
                 continue
             for n, info in enumerate(infos, start=1):
@@ -136,7 +157,7 @@ def _frame_batches(batches: Iterator[pd.DataFrame], max_bytes: int,
             r = row._asdict()
             extra = _carried(r, carry)
             path = r["path"]
-            zf, _, chosen, error = _open(r["content"])
+            zf, _, chosen, error = _open(r)
             entry = chosen.filename if chosen else None
             # Line 0 is the archive's own status row.
             out = [{"path": path, "entry": entry, "line_no": 0, "line": None,
@@ -165,17 +186,20 @@ def _carry_fields(df: DataFrame, carry: Sequence[str]) -> list[T.StructField]:
     return [df.schema[c] for c in carry]
 
 
+def _archives(files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    return files.select("path", *[c for c in files.columns if c == "content"], *carry)
+
+
 def scan_archives(files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per file: ``path, entry, entry_bytes, error`` plus ``carry`` columns."""
     carry = list(carry)
     schema = T.StructType(SCAN_FIELDS + _carry_fields(files, carry))
-    src = files.select("path", "content", *carry)
-    return src.mapInPandas(lambda it: _scan_batches(it, carry), schema)
+    return _archives(files, carry).mapInPandas(lambda it: _scan_batches(it, carry), schema)
 
 
 def list_entries(files: DataFrame) -> DataFrame:
     """Every entry of every readable archive, in stored order, the chosen one marked."""
-    return files.select("path", "content").mapInPandas(_entry_batches, T.StructType(ENTRY_FIELDS))
+    return _archives(files).mapInPandas(_entry_batches, T.StructType(ENTRY_FIELDS))
 
 
 def frame_archives(files: DataFrame, max_bytes: int = 256, carry: Sequence[str] = ()) -> DataFrame:
@@ -189,8 +213,7 @@ def frame_archives(files: DataFrame, max_bytes: int = 256, carry: Sequence[str]
     """
     carry = list(carry)
     schema = T.StructType(FRAME_FIELDS + _carry_fields(files, carry))
-    src = files.select("path", "content", *carry)
-    return src.mapInPandas(lambda it: _frame_batches(it, max_bytes, carry), schema)
+    return _archives(files, carry).mapInPandas(lambda it: _frame_batches(it, max_bytes, carry), schema)
 
 
 def status_rows(framed: DataFrame) -> DataFrame:

@@ -1,11 +1,9 @@
 """The import directory and the command topic as DataFrames, batch or stream.
 
 ``read_landing`` and ``stream_landing`` list an import directory with
-Spark's binary-file source and give the ``landed_files`` columns
-``path, modified_at, length, content``. File contents are read by the task
-that owns the file, never by the driver; a filter on ``path`` or
-``modified_at`` placed right after the read is applied to the listing, so
-files that are not wanted are not opened.
+Spark's binary-file source: ``path, modified_at, length``. No file is opened
+for the listing. An import filters or joins it first, and its tasks then open
+only the files that are left (see ``lading.sources.archives``).
 
 ``read_topic`` and ``stream_topic`` read a Kafka topic with the
 ``upload_events`` columns ``msg_partition, msg_offset, msg_key, msg_value,
@@ -25,11 +23,11 @@ from lading.sources.tables import UPLOAD_EVENTS
 
 def _landed_columns(df: DataFrame) -> DataFrame:
     return df.select("path", F.col("modificationTime").alias("modified_at"),
-                     F.col("length").cast("bigint").alias("length"), "content")
+                     F.col("length").cast("bigint").alias("length"))
 
 
 def read_landing(spark: SparkSession, import_dir: str, recursive: bool = False) -> DataFrame:
-    """Every file under ``import_dir`` as a ``landed_files`` row.
+    """Every file under ``import_dir``, by its listing.
 
     No name pattern is applied: landed files need not end in ``.zip``.
     """

@@ -28,8 +28,9 @@ from lading.operators import bloom
 from lading.operators.dedup import text_digest
 from lading.plans.commands import MESSAGE_KEY, CommandImport, landed_commands
 from lading.plans.feed import FeedImport, to_activities
+from lading.session import stored
 from lading.sinks import messages as M
-from lading.sinks.tables import batch_rows, earlier_batches, keyed_append_batch, write_batch_partition
+from lading.sinks.tables import batch_rows, earlier_batches, has_batch, keyed_append_batch, write_batch_partition
 
 
 def _earlier(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
@@ -103,8 +104,7 @@ class BloomStream:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = FeedImport(batch, None).parsed.where(F.col("error").isNull()).dropDuplicates(
-            ["file_name", "line_no"])
+        rows = stored(FeedImport(batch, None).winners, "first-lines")
         kept, updated = bloom.first_to_set(rows, "id", ["landed_at", "file_name", "line_no"],
                                            self.filter_at(spark, batch_id))
         write_batch_partition(to_activities(kept, ["file_name", "line_no"]), self.rows, batch_id)
@@ -185,7 +185,8 @@ class ManifestStream:
 
     The stamped commands (fresh random keys) are written to ``stamped``
     first and published from there, so the returned rows and the messages
-    carry the same keys, and a replayed batch rewrites both partitions.
+    carry the same keys. A replayed batch finds its stamped commands and
+    publishes them again with the keys they had, so a reader can drop repeats.
     """
 
     def __init__(self, job_dir: str, topic: str | None = None, bootstrap_servers: str | None = None):
@@ -197,7 +198,8 @@ class ManifestStream:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         commands = landed_commands(batch)
-        write_batch_partition(commands, self.stamped, batch_id)
+        if not has_batch(spark, self.stamped, batch_id):
+            write_batch_partition(commands, self.stamped, batch_id)
         stamped = batch_rows(spark, self.stamped, batch_id, commands)
         if self.topic is not None:
             M.publish(stamped, topic=self.topic, bootstrap_servers=self.bootstrap_servers)

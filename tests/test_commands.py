@@ -1,52 +1,87 @@
-"""The landed-file selection of the command-driven import, on both join paths."""
+"""The command-driven import over a live directory and over a table that holds the archives' bytes."""
 
 from __future__ import annotations
 
-from pyspark.sql import types as T
+import os
+import re
+import time
+import zipfile
 
-from lading.plans import commands
-
-LANDED = T.StructType([T.StructField("path", T.StringType()), T.StructField("content", T.BinaryType())])
-ANNOUNCED = T.StructType([T.StructField("path", T.StringType()), T.StructField("arrival_us", T.LongType()),
-                          T.StructField("arrival_partition", T.IntegerType()),
-                          T.StructField("arrival_offset", T.LongType())])
+import pytest
+from pyspark.sql import functions as F
 
+from lading.plans import commands
+from lading.plans.runs import run_import
+from lading.sources.landing import read_landing
+from lading.streaming.jobs import ManifestStream
 
-def _inputs(spark):
-    # Made-up listing: three landed files, two announced, one announced name that never landed.
-    landed = spark.createDataFrame([("/data/import/a", b"PK-a"), ("/data/import/b", b"PK-b"),
-                                    ("/data/import/c", b"")], LANDED)
-    announced = spark.createDataFrame([("/data/import/a", 5, 0, 1), ("/data/import/c", 7, 1, 0),
-                                       ("/data/import/zz", 9, 2, 3)], ANNOUNCED)
-    return landed, announced
+UUID4 = re.compile(r"[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}")
 
 
-def _plan(df, capsys) -> str:
-    capsys.readouterr()
-    df.explain()
-    return capsys.readouterr().out
+def _landing(folder: str) -> str:
+    """A made-up import directory: two archives, and two files too large for a binary column."""
+    os.makedirs(f"{folder}/in")
+    for name, line in (("one file.zip", "1,Ann,1-2-24 3:4:5,x"), ("two.zip", "2,Bob,1-2-24 3:4:5,x")):
+        with zipfile.ZipFile(f"{folder}/in/{name}", "w") as z:
+            z.writestr("data.csv", f"id,name,time,obs\n{line}\n")
+    for name in ("huge", "unannounced"):
+        with open(f"{folder}/in/{name}", "wb") as f:
+            f.truncate(3 << 30)
+    return f"file:{folder}/in/"
 
 
-def _rows(df):
-    return sorted((r.path, bytes(r.content), r.arrival_us) for r in df.collect())
+def _events(spark, names):
+    # Made-up messages, one per name.
+    rows = [(0, i, None, f'{{"timestamp":1,"filename":"{n}"}}', i) for i, n in enumerate(names)]
+    return spark.createDataFrame(rows, "msg_partition int, msg_offset bigint, msg_key string, msg_value string, s bigint").select(
+        "msg_partition", "msg_offset", "msg_key", "msg_value", F.timestamp_seconds("s").alias("msg_ts"))
 
 
-def test_small_list_is_broadcast(spark, capsys):
-    landed, announced = _inputs(spark)
-    df = commands.announced_files(landed, announced)
-    assert "BroadcastHashJoin" in _plan(df, capsys)
-    assert _rows(df) == [("/data/import/a", b"PK-a", 5), ("/data/import/c", b"", 7)]
+def test_only_announced_files_are_opened(spark, scratch_dir):
+    where = _landing(scratch_dir)
+    job = commands.CommandImport(_events(spark, ["one file.zip", "huge", "gone"]), read_landing(spark, where), None, where)
+    found = run_import(spark, job.archives, f"{scratch_dir}/out").collect()
+    assert [tuple(r) for r in found] == [(1, "ann", "2024-01-02T03:04:05.000Z")]
+    report = {r.path: (r.status, r.loaded) for r in spark.read.parquet(f"{scratch_dir}/out/report").collect()}
+    assert report == {where + "one file.zip": ("ok", 1), where + "huge": ("bad_archive", 0)}
+    assert [r.filename for r in job.missing.collect()] == ["gone"]
 
 
-def test_large_list_falls_back_to_a_shuffle_join(spark, monkeypatch, capsys):
-    landed, announced = _inputs(spark)
-    monkeypatch.setattr(commands, "BROADCAST_LIMIT_BYTES", 0)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+@pytest.mark.parametrize("limit, join", [("10MB", "BroadcastHashJoin"), ("-1", "SortMergeJoin")])
+def test_archive_bytes_move_only_for_a_large_list(spark, capsys, limit, join):
+    landed = spark.createDataFrame([(f"/data/import/{n}", n.encode()) for n in "abc"], "path string, content binary")
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    for key in keys:
+        spark.conf.set(key, limit)
     try:
-        df = commands.announced_files(landed, announced)
-        assert "SortMergeJoin" in _plan(df, capsys)
-        assert _rows(df) == [("/data/import/a", b"PK-a", 5), ("/data/import/c", b"", 7)]
+        files = commands.CommandImport(_events(spark, ["a", "c", "zz"]), landed, None).archives.files
+        capsys.readouterr()
+        files.explain()
+        assert join in capsys.readouterr().out
+        assert sorted((r.path, bytes(r.content), r.arrival_offset) for r in files.collect()) == [
+            ("/data/import/a", b"a", 0), ("/data/import/c", b"c", 1)]
     finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+        for key in keys:
+            spark.conf.unset(key)
+
+
+def test_published_commands(spark, sf0001):
+    start = time.time() * 1000
+    stamps = commands.stamp_commands(spark, sf0001).collect()
+    assert all(start - 1 <= r.stamped_at <= time.time() * 1000 for r in stamps)
+    sent = commands.publish_landed_files(spark, sf0001).collect()
+    files = spark.read.parquet(f"{sf0001}/landed_files.parquet").select("path", F.unix_millis("modified_at"), "length").collect()
+    want = {(p.rsplit("/", 1)[1], f'{{"timestamp":{t},"filename":"{p.rsplit("/", 1)[1]}"}}', n) for p, t, n in files}
+    assert {(r.filename, r.msg_value, r.length) for r in sent} == want
+    keys = [r.msg_key for r in stamps + sent]
+    assert len(set(keys)) == len(keys) == 2 * len(files) and all(map(UUID4.fullmatch, keys))
+
+
+def test_replayed_batch_keeps_its_message_keys(spark, sf0001, scratch_dir):
+    files = spark.read.parquet(f"{sf0001}/landed_files.parquet").drop("content")
+    stream = ManifestStream(scratch_dir)
+    sent = []
+    for _ in range(2):
+        stream(files, 0)
+        sent.append(sorted(map(tuple, spark.read.parquet(stream.outbox).collect())))
+    assert sent[0] == sent[1] and len(sent[0]) == files.count()
