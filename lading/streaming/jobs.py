@@ -160,6 +160,7 @@ class CommandImportStream(CommandBatches):
         run = CommandImport(fresh, self.landed, self.seen, self.import_dir, self.source_tz,
                             done=_earlier(spark, self.imported, batch_id))
         archives = run.archives
+        archives.prepare()
         text = F.lit(None).cast("string")
         line_no = F.lit(None).cast("bigint")
         bad_commands = run.rejected.select(

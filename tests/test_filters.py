@@ -123,7 +123,8 @@ def test_lossy_dedup_matches_a_row_by_row_loop(spark, scratch_dir):
     num_blocks, num_hashes = bloom.parameters(start)
     bits = spark_bits(start)
     expected = []
-    for r in filters._dedup_rows(spark, d).orderBy(*feed.ORDER).collect():
+    valid = feed.FeedImport(spark.read.parquet(f"{d}/feed_lines.parquet"), None).valid
+    for r in valid.dropDuplicates(feed.LINE_KEY).orderBy(*feed.ORDER).collect():
         mine = python_bits([r.id], num_blocks, num_hashes)
         if not mine <= bits:
             expected.append((r.id, r.file_name, r.line_no))
