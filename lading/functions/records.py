@@ -95,45 +95,23 @@ def local_to_utc(local: Column, source_tz: str) -> Column:
     return F.when(back == local, utc)
 
 
-def parse_record(line: Column, source_tz: str = "UTC", max_bytes: int | None = None) -> dict[str, Column]:
-    """The typed record of one data line and its error reason, as Columns.
-
-    Returns columns ``id, name, time_of_start, obs, error``; on error the
-    record fields are null. With ``max_bytes`` a longer line is rejected as
-    ``line_too_long`` before it is parsed. For DataFrames prefer
-    ``with_record``, which computes each part once.
-    """
-    fields = split_fields(line)
-    pid = parse_id(field(fields, 0))
-    utc = local_to_utc(parse_local_time(field(fields, 2)), source_tz)
-    error = record_error(fields, pid, utc)
-    if max_bytes is not None:
-        error = F.when(F.octet_length(line) > max_bytes, F.lit(LINE_TOO_LONG)).otherwise(error)
-    ok = error.isNull()
-    return {
-        "id": F.when(ok, pid),
-        "name": F.when(ok, lower_name(field(fields, 1))),
-        "time_of_start": F.when(ok, iso_utc(utc)),
-        "obs": F.when(ok, field(fields, 3)),
-        "error": error,
-    }
-
-
-def record_error(fields: Column, pid: Column, utc: Column) -> Column:
+def record_error(fields: Column, pid: Column, utc: Column, least_fields: int = 4) -> Column:
     """The first failing check: too few fields, then the id, then the time."""
-    return (F.when(F.size(fields) < 4, F.lit(TOO_FEW_FIELDS))
+    return (F.when(F.size(fields) < least_fields, F.lit(TOO_FEW_FIELDS))
             .when(pid.isNull(), F.lit(BAD_ID))
             .when(utc.isNull(), F.lit(BAD_TIMESTAMP)))
 
 
 def with_record(df: DataFrame, line_col: str = "line", source_tz: str = "UTC",
-                max_bytes: int | None = None, prior_error: str | None = None) -> DataFrame:
+                max_bytes: int | None = None, prior_error: str | None = None,
+                least_fields: int = 4) -> DataFrame:
     """Add ``id, name, time_of_start, obs, error`` parsed from ``line_col``.
 
     The parse runs in stages (fields, then id and time, then the error), so
     each part is computed once per row and the generated code stays small.
     ``prior_error`` names a column whose non-null value wins over the
-    parse's own error (a framing error, for instance).
+    parse's own error (a framing error, for instance). A line longer than
+    ``max_bytes`` or with fewer than ``least_fields`` fields is rejected.
     """
     line = F.col(line_col)
     staged = df.select("*", split_fields(line).alias("_fields"))
@@ -141,7 +119,7 @@ def with_record(df: DataFrame, line_col: str = "line", source_tz: str = "UTC",
         "*",
         parse_id(field(F.col("_fields"), 0)).alias("_id"),
         local_to_utc(parse_local_time(field(F.col("_fields"), 2)), source_tz).alias("_utc"))
-    error = record_error(F.col("_fields"), F.col("_id"), F.col("_utc"))
+    error = record_error(F.col("_fields"), F.col("_id"), F.col("_utc"), least_fields)
     if max_bytes is not None:
         error = F.when(F.octet_length(line) > max_bytes, F.lit(LINE_TOO_LONG)).otherwise(error)
     if prior_error is not None:

@@ -206,6 +206,39 @@ def import_activities_in_zone(spark: SparkSession, data_dir: str,
     return run_import(spark, _run(spark, data_dir, source_tz=source_tz), fresh_dir(spark, "archive-import"))
 
 
+def archive_import_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per second and core of one archive import, timed until its last row is stored.
+
+    Cores are counted as Spark's default parallelism: those of all executors,
+    or a local session's worker threads.
+    """
+    job = _run(spark, data_dir)
+    rows = run_import(spark, job, fresh_dir(spark, "archive-import")).count()
+    cores = spark.sparkContext.defaultParallelism
+    return spark.createDataFrame(
+        [(rows, job.elapsed_s, cores, rows / (job.elapsed_s * cores))],
+        "rows_loaded bigint, elapsed_seconds double, cores int, rows_per_second_per_core double")
+
+
+def summarize_users(activities: DataFrame) -> DataFrame:
+    """Activities, active UTC days and first and last start of each user name.
+
+    Rows are counted by user and day first, so a user with very many rows is
+    no burden to one task.
+    """
+    per_day = activities.groupBy("USER_NAME", F.substring("START_TIME", 1, 10).alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("START_TIME").alias("first"), F.max("START_TIME").alias("last"))
+    return per_day.groupBy("USER_NAME").agg(
+        F.sum("n").alias("activities"), F.count("day").alias("active_days"),
+        F.min("first").alias("first_start"), F.max("last").alias("last_start"))
+
+
+def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary by user of the current activities and those that the archives add."""
+    job = _run(spark, data_dir)
+    return summarize_users(job.seen.unionByName(job.activities))
+
+
 def archive_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive import's quarantine of bad lines after line 1."""
     return stored(ArchiveImport(_landed(spark, data_dir), None).rejects, "archive-rejects")

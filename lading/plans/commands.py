@@ -212,22 +212,48 @@ def landed_commands(landed: DataFrame) -> DataFrame:
                          C.encode(F.unix_millis("modified_at"), name).alias("msg_value"), "length")
 
 
-def publish_landed_files(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                         topic: str | None = None, bootstrap_servers: str | None = None) -> DataFrame:
-    """Announce every landed file and return the commands as published.
+def announce(spark: SparkSession, landed: DataFrame, out_dir: str | None = None,
+             topic: str | None = None, bootstrap_servers: str | None = None) -> DataFrame:
+    """Publish a load command for each file of ``landed`` and return them as published.
 
     Random keys are drawn once: the stamped commands are written to
     ``out_dir/stamped`` first, then the messages are published from that
     table, so the returned rows and the topic carry the same keys.
     """
     out_dir = out_dir or fresh_dir(spark, "publish")
-    landed_commands(_landed(spark, data_dir)).write.parquet(f"{out_dir}/stamped")
+    landed_commands(landed).write.parquet(f"{out_dir}/stamped")
     stamped = spark.read.parquet(f"{out_dir}/stamped")
     M.publish(stamped, folder=None if topic else f"{out_dir}/messages", topic=topic,
               bootstrap_servers=bootstrap_servers)
     return stamped
 
 
+def publish_landed_files(spark: SparkSession, data_dir: str, **where) -> DataFrame:
+    """Announce every landed file; ``where`` says where to, as in ``announce``."""
+    return announce(spark, _landed(spark, data_dir), **where)
+
+
+def missed_files(events: DataFrame, landed: DataFrame, import_dir: str = IMPORT_DIR) -> DataFrame:
+    """``path, modified_at, length`` of landed files that no valid command names.
+
+    A path that a command cannot name (outside ``import_dir`` or below a
+    folder in it) is left out. Redelivered messages name the same file, so
+    only distinct names are compared, and no file content is read.
+    """
+    named = validated(events.select("msg_value")).where(F.col("error").isNull())
+    paths = named.select(F.concat(F.lit(import_dir), "filename").alias("path")).distinct()
+    name = F.substring("path", len(import_dir) + 1, 1 << 30)
+    files = landed.where(F.col("path").startswith(import_dir) & (name != "") & ~name.contains("/"))
+    latest = files.groupBy("path").agg(F.max(F.struct("modified_at", "length")).alias("f"))
+    return latest.select("path", "f.*").join(paths, "path", "left_anti")
+
+
+def reannounce_missed_files(spark: SparkSession, data_dir: str, **where) -> DataFrame:
+    """Announce the landed files that no valid command names, so that they get imported after all."""
+    missed = missed_files(_events(spark, data_dir), _landed(spark, data_dir))
+    return announce(spark, missed, **where).drop("length")
+
+
 def command_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                     topic: str | None = None, bootstrap_servers: str | None = None) -> DataFrame:
     """Republish each distinct valid command, keyed as it came, in canonical JSON.

@@ -298,15 +298,19 @@ def busiest_ids(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
 
 
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ids on two or more valid lines: spread over files, names and times."""
-    valid = _unique_valid(spark, data_dir)
-    first = F.min(F.struct(*[F.col(c) for c in ORDER]))
-    per_id = valid.groupBy("id").agg(
-        F.count(F.lit(1)).alias("lines"),
+    """Ids on two or more valid lines: spread over files, names and times.
+
+    Lines that agree in all of these are counted first, because three distinct
+    counts take each row four times.
+    """
+    alike = _unique_valid(spark, data_dir).groupBy("id", "file_name", "name", "time_of_start").agg(
+        F.count(F.lit(1)).alias("lines"), F.min(F.struct(*ORDER)).alias("first"))
+    per_id = alike.groupBy("id").agg(
+        F.sum("lines").alias("lines"),
         F.countDistinct("file_name").alias("files"),
         F.countDistinct("name").alias("names"),
         F.countDistinct("time_of_start").alias("times"),
-        first.alias("first"))
+        F.min("first").alias("first"))
     return (per_id.where(F.col("lines") >= 2)
             .select(F.col("id").cast("bigint").alias("ACT_ID"), "lines", "files", "names", "times",
                     F.col("first.file_name").alias("first_file"),

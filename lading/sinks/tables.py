@@ -39,6 +39,17 @@ def keyed_append(spark: SparkSession, rows: DataFrame, target: str, key: str = "
     return int(obs.get["rows"])
 
 
+def keyed_replace(spark: SparkSession, target: str, gone: DataFrame, rows: DataFrame, new_target: str,
+                  key: str = "ACT_ID") -> None:
+    """Write ``target`` to ``new_target`` with the keys of ``gone`` removed and ``rows`` added.
+
+    ``target`` stays as it is, so readers move to the new table only when it
+    is complete.
+    """
+    kept = spark.read.parquet(target).join(gone.select(key), key, "left_anti")
+    kept.unionByName(rows).write.parquet(new_target)
+
+
 def keyed_append_batch(spark: SparkSession, rows: DataFrame, target: str, batch_id: int,
                        key: str | list[str] = "ACT_ID") -> int:
     """Write micro-batch ``batch_id`` of unique ``rows`` into ``target`` idempotently.

@@ -80,10 +80,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the project's Parquet tables with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-
-
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int = 1) -> DataFrame:
-    """Read a table folder or file as a stream of its files, oldest first."""
-    return (spark.readStream.schema(SCHEMAS[name])
-            .option("maxFilesPerTrigger", max_files)
-            .parquet(table_path(data_dir, name)))

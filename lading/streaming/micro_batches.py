@@ -62,14 +62,3 @@ def run_available(stream: DataFrame, handler: Handler, checkpoint: str,
             return False
         raise
     return True
-
-
-def run_sink_available(stream: DataFrame, path: str, checkpoint: str) -> None:
-    """Append ``stream`` to the Parquet folder ``path`` with the exactly-once file sink."""
-    query = (stream.writeStream.format("parquet")
-             .option("path", path)
-             .option("checkpointLocation", checkpoint)
-             .outputMode("append")
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
