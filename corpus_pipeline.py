@@ -20,15 +20,25 @@ from lading.llm.simhash import near_duplicates
 from lading.session import stored
 
 
+def apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns but id and text renamed, so that no operator's column clashes with them."""
+    return docs.withColumnsRenamed({c: f"own_{c}" for c in docs.columns if c not in ("doc_id", "text")})
+
+
+def restored(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from ``found``, which was made from ``apart(docs)``."""
+    return found.select(*[F.col(c if c in ("doc_id", "text") else f"own_{c}").alias(c) for c in docs.columns])
+
+
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose language can be told."""
-    return identify(docs, train_dictionaries(docs)).where("not rejected").select(*docs.columns)
+    return restored(identify(apart(docs), train_dictionaries(docs)).where("not rejected"), docs)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without the lines that a later document holds too; ``n_chars`` is counted anew."""
-    found = drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return found.select(*docs.columns)
+    found = restored(drop_repeated_lines(apart(docs)), docs)
+    return found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -39,14 +49,15 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     """
     first = near_duplicates(docs, words=4, max_bits=4).where("doc_id <=> component_id")
     ids = first.select(F.col("doc_id").alias("kept_id")).distinct().hint("shuffle_hash")
-    return docs.join(ids, F.expr("doc_id <=> kept_id"), "left_semi")
+    return restored(apart(docs).join(ids, F.expr("doc_id <=> kept_id"), "left_semi"), docs)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
     hit = find_phrases(docs, table(spark, data_dir, "benchmark")).where(F.size("spans") > 0)
     named = hit.select(F.col("doc_id").alias("hit_id"), "text_hash").distinct().hint("shuffle_hash")
-    return docs.join(named, F.expr("doc_id <=> hit_id and xxhash64(text) = text_hash"), "left_anti")
+    found = apart(docs).join(named, F.expr("doc_id <=> hit_id and xxhash64(text) = text_hash"), "left_anti")
+    return restored(found, docs)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

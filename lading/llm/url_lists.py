@@ -67,8 +67,8 @@ def match_lists(captures: DataFrame, entries: DataFrame, url: str = "url", time:
     spans = validity_intervals(entries).where(F.col("valid_from") <= end).withColumn(
         "period", F.explode(F.sequence(period("valid_from"), period(end))))
     found = wanted.join(spans, ["key", "period"]).where("valid_from <= t and (valid_to is null or t < valid_to)")
-    matches = found.groupBy("u", "t").agg(
+    matches = found.groupBy(F.col("u").alias("__url"), F.col("t").alias("__time")).agg(
         F.array_sort(F.collect_set(F.struct("list", "key", "valid_from"))).alias("__listed"))
-    joined = captures.join(matches, (captures[url] == matches["u"]) & (captures[time] == matches["t"]), "left")
+    joined = captures.join(matches, (F.col(url) == F.col("__url")) & (F.col(time) == F.col("__time")), "left")
     empty = F.array().cast("array<struct<list: string, key: string, valid_from: timestamp>>")
-    return joined.withColumn("listed", F.coalesce("__listed", empty)).drop("u", "t", "__listed")
+    return joined.withColumn("listed", F.coalesce("__listed", empty)).drop("__url", "__time", "__listed")
