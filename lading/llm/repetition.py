@@ -1,10 +1,11 @@
 """Quality rules for text, led by how much of a text repeats itself.
 
-The repetition rule builds a suffix array over the words of each text. The
+The repetition rules sort the suffixes of each text. Over its words, the
 longest common prefix of neighbouring suffixes gives, for every position, the
-longest passage starting there that occurs elsewhere in the text too. The
-union of those passages is the covered part; a text fails if it covers too
-much or if its longest repeat is too long.
+longest passage starting there that occurs elsewhere in the text too; a text
+fails if its longest repeat is too long. Over its characters, suffixes that
+agree in their first characters mark repeated passages wherever they start and
+end, also inside long unspaced strings; a text fails if they cover too much.
 
 Many texts are sorted together: words of different texts never compare equal,
 so no repeat crosses a text. Sorting goes by prefix doubling, and only
@@ -69,6 +70,44 @@ def repeat_lengths(words: np.ndarray, shortest: int) -> np.ndarray:
     return longest
 
 
+def recurring(symbols: np.ndarray, counts: np.ndarray, length: int) -> np.ndarray:
+    """Whether the ``length`` symbols from each position on occur again in the same text.
+
+    ``symbols`` holds the texts one after another, ``counts`` their lengths.
+    Suffixes are sorted by as many symbols as fit one number; only those that
+    tie are then sorted by the symbols after them.
+    """
+    n = len(symbols)
+    found = np.zeros(n, bool)
+    if n == 0:
+        return found
+    used = np.zeros(int(symbols.max()) + 1, bool)
+    used[symbols] = True
+    codes = (np.cumsum(used) - 1)[symbols]
+    bits = max(1, int(codes.max()).bit_length())
+    first = width = max(1, min(length, (63 - len(counts).bit_length()) // bits))
+    key = np.repeat(np.arange(len(counts)), counts)
+    for shift in range(width):
+        key <<= bits
+        key[:max(0, n - shift)] |= codes[shift:]
+    order = np.argsort(key)
+    ranks = np.empty(n, np.int64)
+    ranks[order] = first_of_run(key[order])
+    inside = np.arange(n) + length <= np.repeat(np.cumsum(counts), counts)
+    tied = order[inside[order]]
+    own = ranks[tied]
+    while width < length and len(tied):
+        again = shared(own)
+        tied, own = tied[again], own[again]
+        step = min(first, length - width)
+        width += step
+        key = own * n + ranks[tied + width - first]
+        by_key = np.argsort(key)
+        tied, own = tied[by_key], first_of_run(key[by_key])
+    found[tied[shared(own)]] = True
+    return found
+
+
 def first_of_run(values: np.ndarray) -> np.ndarray:
     """For each place in a sorted array the first place with the same value."""
     places = np.arange(len(values))
@@ -78,11 +117,15 @@ def first_of_run(values: np.ndarray) -> np.ndarray:
 
 def tied_positions(ranks: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
     """Those of the sorted ``suffixes`` whose rank another one shares."""
-    own = ranks[suffixes]
-    tied = np.zeros(len(own), bool)
-    tied[1:] = own[1:] == own[:-1]
-    tied[:-1] |= tied[1:]
-    return suffixes[tied]
+    return suffixes[shared(ranks[suffixes])]
+
+
+def shared(values: np.ndarray) -> np.ndarray:
+    """Whether each value of a sorted array occurs there more than once."""
+    found = np.zeros(len(values), bool)
+    found[1:] = values[1:] == values[:-1]
+    found[:-1] |= found[1:]
+    return found
 
 
 def covered(lengths: np.ndarray) -> np.ndarray:
@@ -100,15 +143,26 @@ def per_text(values: np.ndarray, starts: np.ndarray, counts: np.ndarray, how: np
     return out
 
 
-def quality(docs: DataFrame, window: int = 5, passage: int = 10, most_covered: float = 0.2,
-            longest_repeat: int = 60, fewest_words: int = 10) -> DataFrame:
+def covered_shares(rows: list[str], length: int) -> np.ndarray:
+    """The part of each text that lies in repeated passages of ``length`` characters or more."""
+    counts = np.fromiter(map(len, rows), np.int64, len(rows))
+    symbols = np.frombuffer("".join(rows).encode("utf-32-le"), np.uint32)
+    inside = covered(np.where(recurring(symbols, counts, length), length, 0))
+    return per_text(inside, np.cumsum(counts) - counts, counts, np.add) / np.maximum(counts, 1)
+
+
+def quality(docs: DataFrame, window: int = 5, passage: int = 10, characters: int = 20,
+            most_covered: float = 0.5, longest_repeat: int = 60, fewest_words: int = 10) -> DataFrame:
     """Word, symbol and repetition figures of every document and whether it passes.
 
     ``n_repeat_words`` counts words in ``window``-word runs that occur twice or
     more. ``base_failed`` marks fewer than ``fewest_words`` words or over 20%
-    such words. A document is ``kept`` if it passes that, at most
-    ``most_covered`` of its words lie in repeated passages of ``passage`` words
-    or more, and no repeated passage exceeds ``longest_repeat`` words.
+    such words. ``covered_share`` is the part of the text, with white space
+    narrowed to single spaces, in passages of ``characters`` characters or more
+    that occur twice or more. Set phrases alone cover up to about 0.45 of
+    ordinary prose such as licences. ``longest_repeat`` is the longest repeated
+    passage of ``passage`` words or more. A document is ``kept`` if it passes
+    the base rule and neither figure exceeds its limit.
     """
     def make():
         def measure(batch):
@@ -124,9 +178,8 @@ def quality(docs: DataFrame, window: int = 5, passage: int = 10, most_covered: f
             lengths = repeat_lengths(ids, window)
             repeated = per_text(covered(lengths), starts, counts, np.add)
             long = np.where(lengths >= passage, lengths, 0)
-            in_long = per_text(covered(long), starts, counts, np.add)
             longest = per_text(long, starts, counts, np.maximum)
-            share = in_long / np.maximum(counts, 1)
+            share = covered_shares([b" ".join(ws).decode() for ws in split], characters)
             failed = (counts < fewest_words) | (100 * repeated > 20 * counts)
             lines = [[x for x in t.split("\n") if x.strip(SPACE.decode())] for t in rows]
             return {
