@@ -28,10 +28,12 @@ ASSIGN = re.compile(
     re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-#: A credential name, a separator and a value up to white space, a quote or a bracket.
-CONTEXT = re.compile(
-    r"""(?:pass(?:word|wd|phrase|code|)|pwd|secret|token|api[_-]?key|credentials?|private[_-]?key)"""
-    r"""["']?[\x20\t]*[:=]+[\x20\t]*["']?([^\s"'<>()\[\]{}]{6,})""", re.IGNORECASE | re.ASCII)
+#: A credential name and a separator.
+NAMED = (r"""(?:pass(?:word|wd|phrase|code|)|pwd|secret|token|api[_-]?key|credentials?|private[_-]?key)"""
+         r"""["']?[\x20\t]*[:=]+[\x20\t]*["']?""")
+#: A value up to white space, a quote or a bracket.
+VALUE = r"""([^\s"'<>()\[\]{}]{6,})"""
+CONTEXT = re.compile(NAMED + VALUE, re.IGNORECASE | re.ASCII)
 
 KINDS = ["assign", "access", "hex", "guess"]
 KEY_ROWS = ["1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm"]
@@ -104,12 +106,19 @@ def priced_values(text: str, ranks: dict[str, int]) -> list[tuple[int, int, floa
 def word_ranks(docs: DataFrame, size: int = 20_000) -> dict[str, int]:
     """Rank by frequency of the ``size`` most frequent words of three letters a-z or more.
 
-    Counts cover all documents; only the ranked words, at most ``size``, reach
-    the driver. Ties go by the word itself.
+    Values after a credential name are not counted, and a word must occur in
+    two different texts, so that neither a credential nor the copies of its
+    document make it a known word. Counts cover all documents; only the ranked
+    words, at most ``size``, reach the driver. Ties go by the word itself.
     """
-    words = docs.select(F.explode(F.split(F.lower("text"), "[^a-z]+")).alias("word"))
-    top = (words.where(F.length("word").between(3, LONGEST_WORD)).groupBy("word").count()
-           .orderBy(F.desc("count"), "word").limit(size).collect())
+    # All names start with one of five letters; looking for those first is much faster. An outer explode
+    # keeps the optimizer from adding a filter that would compute the words of each text again.
+    prose = F.regexp_replace(F.lower("text"), f"(?=[acpst])({NAMED}){VALUE}", "$1 ")
+    hashed = docs.select(F.xxhash64("text").alias("text_hash"), F.split(prose, "[^a-z]+").alias("words"))
+    words = hashed.select("text_hash", F.explode_outer("words").alias("word"))
+    top = (words.where(F.length("word").between(3, LONGEST_WORD)).groupBy("word")
+           .agg(F.count("*").alias("count"), F.min("text_hash").alias("first"), F.max("text_hash").alias("last"))
+           .where("first < last").orderBy(F.desc("count"), "word").limit(size).collect())
     return {row["word"]: rank for rank, row in enumerate(top, 1)}
 
 
