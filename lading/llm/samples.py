@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Label values that can be sampled at once; each takes its own scan of the labels.
+MOST_VALUES = 200
+
 
 def held_out(doc_id="doc_id") -> F.Column:
     """Whether a document is kept from training: the CRC-32 of its id, as text, divides by 5."""
@@ -18,13 +21,15 @@ def labelled_passages(docs: DataFrame, labels: DataFrame, label: str, per_value:
     id, and a passage of at most ``length`` characters starts at a place that
     the hash gives, anywhere in the text. Only the ids and labels are sorted;
     the chosen ids, ``per_value`` for each value, are joined to the texts by
-    broadcast. Labels of 100 values or fewer are expected.
+    broadcast. More than ``MOST_VALUES`` label values raise a ``ValueError``.
     """
     known = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & ~held_out())
     known = known.select(F.col("doc_id").alias("id"), F.col(label).alias("value"))
-    shares = {r["value"]: r["count"] for r in known.groupBy("value").count().orderBy("value").limit(100).collect()}
+    values = [r["value"] for r in known.select("value").distinct().orderBy("value").limit(MOST_VALUES + 1).collect()]
+    if len(values) > MOST_VALUES:
+        raise ValueError(f"{label} has more than {MOST_VALUES} values")
     chosen = None
-    for value in shares:
+    for value in values:
         top = known.where(F.col("value") == value).orderBy(F.xxhash64("id"), "id").limit(per_value)
         chosen = top if chosen is None else chosen.unionAll(top)
     if chosen is None:
