@@ -16,6 +16,8 @@ from lading.llm.secrets import secret_report
 from lading.llm.simhash import near_duplicates
 from lading.llm.token_files import token_checksums
 from lading.llm.toxicity import toxicity_report
+from lading.llm.vector_codes import vector_codes
+from lading.llm.web_archives import archived_captures
 
 END_ID = 2
 
@@ -75,3 +77,15 @@ def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document."""
     return toxicity_report(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def coded_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code of every embedding by trained codebooks, and its error."""
+    return vector_codes(table(spark, data_dir, "embeddings"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as it comes back from WARC archives that hold each payload once."""
+    pages = table(spark, data_dir, "pages").select(F.col("page_id").alias("capture_id"), "url",
+                                                   F.col("html").alias("payload"))
+    return archived_captures(pages).withColumnRenamed("capture_id", "page_id")
