@@ -266,7 +266,9 @@ def archived_captures(captures: DataFrame, least_bytes: int = 0) -> DataFrame:
     SHA-1), ``record_type`` and ``refers_to``, the capture that holds the payload of a revisit.
     """
     files = write_archives(captures, fresh_dir(captures.sparkSession, "archives"), least_bytes)
+    # Requests, responses and metadata are looked up apart, so the archives are read only once.
+    records = stored(read_records(files, payloads=False), "archive-records")
     fields = F.str_to_map(F.col("metadata")[0]["text"], F.lit("\r\n"), F.lit(": "))
-    return assemble(read_records(files, payloads=False)).withColumn("fields", fields).select(
+    return assemble(records).withColumn("fields", fields).select(
         F.col("fields")["captureId"].cast("bigint").alias("capture_id"), "payload_bytes", "payload_digest",
         F.col("type").alias("record_type"), F.col("fields")["refersToCaptureId"].cast("bigint").alias("refers_to"))
