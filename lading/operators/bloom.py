@@ -177,13 +177,14 @@ def _blocks_side(filt: DataFrame, num_blocks: int) -> DataFrame:
     return side
 
 
-def contains(probes: DataFrame, key: str, filt: DataFrame) -> DataFrame:
+def contains(probes: DataFrame, key: str, filt: DataFrame, params: tuple[int, int] | None = None) -> DataFrame:
     """``probes`` with ``maybe_seen``: true when all of the key's bits are set.
 
     No false negatives. An empty or absent filter answers false for every
-    key; so does a key whose block is not stored.
+    key; so does a key whose block is not stored. The filter's parameters are
+    read from its rows unless given as ``params``.
     """
-    params = parameters(filt)
+    params = params or parameters(filt)
     if params is None:
         return probes.withColumn("maybe_seen", F.lit(False))
     num_blocks, num_hashes = params

@@ -14,6 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lading.operators import bloom
+from lading.session import stored
+
 
 def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
@@ -54,6 +57,21 @@ def drop_seen(df: DataFrame, seen: DataFrame, on: Sequence[str] | Column | str)
     return df.join(seen.select(*on), list(on), "left_anti")
 
 
+def drop_seen_by_filter(df: DataFrame, seen: DataFrame, filt: DataFrame, key: str) -> DataFrame:
+    """``drop_seen``, with a stored filter of the seen keys asked first.
+
+    ``filt`` must hold every key of ``seen``. Rows that it rules out are new
+    and skip the join. Only the others are compared with the seen keys, so a
+    false positive costs a comparison and never a row. The seen keys are first
+    cut down to those that these rows ask for: while they are few, Spark sends
+    them to the seen table, which is then read but not shuffled.
+    """
+    tested = stored(bloom.contains(df, key, filt), "filtered-rows")
+    new, maybe = (tested.where(F.col("maybe_seen") == answer).drop("maybe_seen") for answer in (False, True))
+    held = seen.select(key).join(maybe.select(key), key, "left_semi")
+    return new.unionByName(drop_seen(maybe, held, key))
+
+
 def dedup_by_expression(df: DataFrame, key: Column, winner: str) -> DataFrame:
     """Group rows on a computed ``key``; keep the least ``winner`` and count copies.
 

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lading.functions import records as R
-from lading.operators.dedup import drop_seen, first_per_key
+from lading.operators import bloom
+from lading.operators.dedup import drop_seen, drop_seen_by_filter, first_per_key
 from lading.plans.runs import run_import
 from lading.session import fresh_dir, stored
 from lading.sinks.tables import keyed_append
@@ -235,11 +236,15 @@ def dedup_first_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_against_seen_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid lines whose id the target does not hold (no dedup among them)."""
-    lines = _unique_data_lines(spark, data_dir)
-    valid = parsed_lines(lines).where(F.col("error").isNull()).select(
-        "file_name", "line_no", F.col("id").cast("bigint").alias("ACT_ID"))
-    return drop_seen(valid, _current(spark, data_dir), "ACT_ID").select("file_name", "line_no", "ACT_ID")
+    """Valid lines whose id the target does not hold (no dedup among them).
+
+    A filter of the target's ids spares most new lines the comparison with them.
+    """
+    current = _current(spark, data_dir)
+    size = bloom.size_for(max(1, current.count()))
+    known = stored(bloom.build(current, "ACT_ID", "target", *size), "target-filter")
+    valid = _unique_valid(spark, data_dir).select("file_name", "line_no", F.col("id").cast("bigint").alias("ACT_ID"))
+    return drop_seen_by_filter(valid, current, known, "ACT_ID").select("file_name", "line_no", "ACT_ID")
 
 
 def import_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lading.operators import bloom
+from lading.operators.growing_filter import GrowingFilter, rounds_of
 from lading.plans import feed
 from lading.session import fresh_dir, stored
 from lading.sources.tables import read_table
@@ -119,3 +120,23 @@ def filter_false_positive_check(spark: SparkSession, data_dir: str,
                          F.when(F.col("probes") > 0, F.col("false_positives") / F.col("probes")).alias("rate"))
         out = row if out is None else out.unionByName(row)
     return out
+
+
+def bloom_grow(spark: SparkSession, data_dir: str, rounds: int = 4, error_rate: float = 0.01,
+               store_root: str | None = None) -> DataFrame:
+    """A filter planned for a fifth of the valid feed ids, which takes them all in ``rounds`` rounds of landing.
+
+    Returns what it answers for every id, and for ids that it was never given:
+    the numbers ``-1 - id`` that are no ids themselves.
+    """
+    lines = feed.skip_header(read_table(spark, data_dir, "feed_lines"))
+    valid = feed.parsed_lines(lines).where(F.col("error").isNull())
+    ids = stored(valid.groupBy(F.col("id").cast("bigint").alias("ACT_ID")).agg(
+        F.min(F.unix_seconds("landed_at")).alias("landed")), "landed-ids")
+    count, low, high = ids.agg(F.count("*"), F.min("landed"), F.max("landed")).first()
+    grown = GrowingFilter(spark, store_root or fresh_dir(spark, "growing-filter"), -(-count // 5), error_rate)
+    for number in range(rounds if count else 0):
+        grown.add(ids.where(rounds_of(F.col("landed"), low, high, rounds) == number), "ACT_ID")
+    keys = ids.select("ACT_ID", F.lit(True).alias("is_key"))
+    others = ids.select((-1 - F.col("ACT_ID")).alias("ACT_ID")).join(ids, "ACT_ID", "left_anti")
+    return grown.contains(keys.unionByName(others.withColumn("is_key", F.lit(False))), "ACT_ID")
