@@ -6,9 +6,9 @@ A live deployment points these handlers at the import directory
 table as a stream of ordered files (``lading.sources.replay``), so the same
 micro-batch code runs over the whole table, and returns what the job wrote.
 
-Every job keeps its state in tables partitioned by ``batch_id`` under one
-job folder beside the stream's checkpoint, so a stopped job resumes from
-its recorded progress (``stop_after_batch`` stops one right after a batch
+Every job keeps its keys in the stream's state store and writes tables
+partitioned by ``batch_id`` under one job folder beside the stream's
+checkpoint, so a stopped job resumes from its recorded progress (``stop_after_batch`` stops one right after a batch
 was written and before its progress was recorded, as a crash there would).
 """
 
@@ -24,9 +24,10 @@ from pyspark.sql import types as T
 from lading.operators import bloom
 from lading.plans.commands import MESSAGE_KEY, validated
 from lading.plans.feed import ORDER as FEED_ORDER
-from lading.session import fresh_dir
+from lading.session import fresh_dir, path_exists
 from lading.sinks.tables import earlier_batches, write_batch_partition
 from lading.sources import tables as S
+from lading.sources.archives import unpack_files
 from lading.sources.replay import file_stream, write_replay
 from lading.streaming import jobs
 from lading.streaming.micro_batches import Handler, run_available
@@ -44,6 +45,12 @@ ACTIVITY_COLUMNS = ["ACT_ID", "USER_NAME", "START_TIME"]
 ORIGIN_COLUMNS = [*ACTIVITY_COLUMNS, "file_name", "line_no"]
 
 
+# Rows that the command-driven import found, by batch, and the files of them read in one micro-batch.
+FOUND = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType()),
+                      T.StructField("time_of_start", T.StringType()), T.StructField("batch_id", T.LongType())])
+FOUND_FILES = 64
+
+
 @dataclass
 class StreamJob:
     """A file-fed micro-batch job: source folder, handler and checkpoint."""
@@ -57,6 +64,8 @@ class StreamJob:
     def run(self, spark: SparkSession, stop_after_batch: int | None = None) -> bool:
         """Run until the input is consumed (True) or stopped on request (False)."""
         stream = file_stream(spark, self.source, self.schema, self.max_files)
+        if hasattr(self.handler, "keyed"):
+            stream = self.handler.keyed(stream)
         return run_available(stream, self.handler, self.checkpoint, stop_after_batch)
 
     def run_with_restart(self, spark: SparkSession, stop_after_batch: int | None) -> None:
@@ -92,6 +101,13 @@ _ACTIVITY_SCHEMA = T.StructType([
     T.StructField("line_no", T.LongType())])
 
 
+def _held_ids(spark: SparkSession, data_dir: str, job_dir: str) -> DataFrame:
+    """The ids of the current activities as a stream that delivers them all at once."""
+    held = S.read_table(spark, data_dir, "activities_current").select("ACT_ID")
+    held.write.mode("overwrite").parquet(f"{job_dir}/held")
+    return spark.readStream.schema(held.schema).parquet(f"{job_dir}/held")
+
+
 def _feed_job(spark: SparkSession, data_dir: str, name: str, handler_for: Callable[[str], Handler],
               chunk_by: Sequence[str], chunks: int, job_dir: str | None) -> tuple[StreamJob, Handler]:
     job = job_dir or fresh_dir(spark, name)
@@ -116,11 +132,10 @@ def stream_dedup(spark: SparkSession, data_dir: str, chunks: int = DEFAULT_CHUNK
                  stop_after_batch: int | None = None, job_dir: str | None = None) -> DataFrame:
     """Each valid feed id emitted once over the life of the stream, earliest line first.
 
-    Micro-batches may split a file; the seen-id state is the key column of
-    the rows emitted by earlier batches.
+    Micro-batches may split a file; the ids seen so far are in the state store.
     """
     job, handler = _feed_job(spark, data_dir, "stream-dedup",
-                             lambda d: jobs.FeedStream(d, None, keep_origin=True),
+                             lambda d: jobs.FeedStream(d, keep_origin=True),
                              FEED_ORDER, chunks, job_dir)
     job.run_with_restart(spark, stop_after_batch)
     return _emitted(spark, handler.rows, _ACTIVITY_SCHEMA, ORIGIN_COLUMNS)
@@ -132,9 +147,8 @@ def stream_import_feed_lines(spark: SparkSession, data_dir: str, chunks: int = D
 
     Bad lines go to the job's ``rejects`` table with their reason.
     """
-    seen = S.read_table(spark, data_dir, "activities_current")
     job, handler = _feed_job(spark, data_dir, "stream-feed-import",
-                             lambda d: jobs.FeedStream(d, seen),
+                             lambda d: jobs.FeedStream(d, _held_ids(spark, data_dir, d)),
                              ["landed_at", "file_name"], chunks, job_dir)
     job.run_with_restart(spark, stop_after_batch)
     return _emitted(spark, handler.rows, _ACTIVITY_SCHEMA, ACTIVITY_COLUMNS)
@@ -230,12 +244,17 @@ def stream_import_commands(spark: SparkSession, data_dir: str, chunks: int = DEF
     Bad commands, missing files, bad archives and bad lines go to the job's
     ``rejects`` table; ``imported`` records which batch imported each file.
     """
-    landed = S.read_table(spark, data_dir, "landed_files")
-    seen = S.read_table(spark, data_dir, "activities_current")
+    job_dir = job_dir or fresh_dir(spark, "command-import")
+    listing = unpack_files(S.read_table(spark, data_dir, "landed_files"), f"{job_dir}/files")
     job, handler = _command_job(spark, data_dir, "command-import",
-                                lambda d: jobs.CommandImportStream(d, landed, seen), chunks, job_dir)
+                                lambda d: jobs.CommandImportStream(d, listing), chunks, job_dir)
     job.run_with_restart(spark, stop_after_batch)
-    return _emitted(spark, handler.rows, _ACTIVITY_SCHEMA, ACTIVITY_COLUMNS)
+    if not path_exists(spark, handler.found):
+        return spark.createDataFrame([], _ACTIVITY_SCHEMA).select(*ACTIVITY_COLUMNS)
+    new = jobs.NewActivities(job_dir, _held_ids(spark, data_dir, job_dir))
+    StreamJob(handler.found, FOUND, new, f"{job_dir}/checkpoint-rows", FOUND_FILES).run_with_restart(
+        spark, stop_after_batch)
+    return _emitted(spark, new.rows, _ACTIVITY_SCHEMA, ACTIVITY_COLUMNS)
 
 
 def resume_import_after_stop(spark: SparkSession, data_dir: str, stop_after_batch: int = 1,

@@ -8,8 +8,8 @@ the JVM through Arrow. Everything after that (parsing, dedup, joins) is
 native Spark.
 
 Files come as rows with their bytes in ``content``, or as a listing without
-that column. The task that frames a listed file opens it by its ``path``
-and reads it in pieces, so files that a plan has filtered out are never
+that column. The task that frames a listed file opens it by its ``path``, or
+where its ``location`` says, and reads it in pieces, so files that a plan has filtered out are never
 opened and an archive may be larger than a binary column can hold.
 
 The data entry of an archive is the first entry, in stored order, whose
@@ -23,6 +23,7 @@ from __future__ import annotations
 import io
 import re
 import sys
+import uuid
 import zipfile
 from collections.abc import Iterator, Sequence
 
@@ -33,6 +34,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lading.session import stored
+
 # Functions of this module run inside Python workers; ship them by value so
 # workers need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -93,7 +96,7 @@ def _open(row: dict):
     The chosen entry is decompressed once and its checksum verified, so a
     damaged archive is refused before any of its lines is used.
     """
-    source = io.BytesIO(row["content"]) if "content" in row else _open_file(row["path"])
+    source = io.BytesIO(row["content"]) if "content" in row else _open_file(row.get("location") or row["path"])
     try:
         zf = zipfile.ZipFile(source)
         infos = zf.infolist()
@@ -187,7 +190,31 @@ def _carry_fields(df: DataFrame, carry: Sequence[str]) -> list[T.StructField]:
 
 
 def _archives(files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    return files.select("path", *[c for c in files.columns if c == "content"], *carry)
+    return files.select("path", *[c for c in files.columns if c in ("content", "location")], *carry)
+
+
+def unpack_files(files: DataFrame, folder: str) -> DataFrame:
+    """Write the ``content`` of ``files`` to ``folder`` and return their listing, with each file's ``location``.
+
+    A plan over the listing moves no bytes: a task opens the files it needs.
+    Names are new ones, so any path can be stored and a repeated task harms nothing.
+    """
+    others = [c for c in files.columns if c != "content"]
+
+    def write(batches):
+        store, root = fs.FileSystem.from_uri(folder)
+        store.create_dir(root)
+        for pdf in batches:
+            locations = []
+            for content in pdf["content"]:
+                name = uuid.uuid4().hex
+                with store.open_output_stream(f"{root}/{name}", compression=None) as out:
+                    out.write(content)
+                locations.append(f"{folder}/{name}")
+            yield pdf[others].assign(location=locations)
+
+    schema = T.StructType([*_carry_fields(files, others), T.StructField("location", T.StringType())])
+    return stored(files.mapInPandas(write, schema), "file-listing")
 
 
 def scan_archives(files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

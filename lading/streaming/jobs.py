@@ -1,20 +1,20 @@
 """Streaming forms of the imports and deduplications, as micro-batch handlers.
 
-Every handler keeps its durable state in tables partitioned by ``batch_id``
-under one job folder (the checkpoint beside them holds the stream's
-progress):
-
-* ``rows``: what the job emitted; the seen-key state is the key column of
-  earlier batches, so state never expires and survives restarts.
-* ``rejects``: the quarantine, with a reason per line or message.
-* job-specific state: imported files, saved filter versions, messages.
-
-Inside a batch the work is the batch form of the same job (``FeedImport``,
-``CommandImport``, ...), so a micro-batch has the same skew handling: the
-per-id ``min`` is combined map-side before its shuffle. Because the source
-delivers in landing or arrival order, the first batch that holds a key
-also holds its earliest row, and an anti-join on the keys of earlier
-batches gives the same result as one batch run over all input.
+What a job must remember about keys is in Spark's state store: its method
+``keyed`` turns the source stream into one that holds each new key once (see
+``lading.streaming.keyed_state``). A micro-batch therefore works on its own rows
+only, however long the stream has run, and state never expires.
+
+The handler itself writes what the job emits into tables partitioned by
+``batch_id`` under one job folder, beside the stream's checkpoint:
+
+* ``rows``: the new rows;
+* ``rejects``: the quarantine, with a reason per line or message;
+* job-specific tables: imported files, saved filter versions, messages.
+
+The source delivers in landing or arrival order, and of one micro-batch the
+earliest row of a key wins, so the result equals that of one batch run over
+all input.
 """
 
 from __future__ import annotations
@@ -27,40 +27,59 @@ from lading.functions import records as R
 from lading.operators import bloom
 from lading.operators.dedup import text_digest
 from lading.plans.commands import MESSAGE_KEY, CommandImport, landed_commands
-from lading.plans.feed import FeedImport, to_activities
+from lading.plans.feed import ORDER, FeedImport, to_activities
 from lading.session import stored
 from lading.sinks import messages as M
-from lading.sinks.tables import batch_rows, earlier_batches, has_batch, keyed_append_batch, write_batch_partition
+from lading.sinks.tables import batch_rows, earlier_batches, has_batch, write_batch_partition
+from lading.streaming.keyed_state import first_ever
 
+RECORD = ["name", "time_of_start"]
 
-def _earlier(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
-    return earlier_batches(spark, folder, batch_id)
+
+def with_held(rows: DataFrame, held: DataFrame | None) -> DataFrame:
+    """``rows`` (with ``id``) and the keys ``ACT_ID`` of the stream ``held``, which have ``fed`` false.
+
+    A target's keys so enter the state with the first micro-batch, in which they come first.
+    """
+    rows = rows.withColumn("fed", F.lit(True))
+    if held is None:
+        return rows
+    return rows.unionByName(held.select(F.col("ACT_ID").alias("id"), F.lit(False).alias("fed")),
+                            allowMissingColumns=True)
 
 
 class FeedStream:
     """Streaming feed import: one row per id over the life of the stream.
 
-    ``seen`` holds the target's ``ACT_ID`` (None for plain dedup). With
+    ``held`` is a stream of the target's ``ACT_ID`` (None for plain dedup). With
     ``keep_origin`` the emitted rows also carry ``file_name`` and ``line_no``
-    of their line.
+    of their line. A rejected line is kept by its position, so that copies of
+    it are set aside once.
     """
 
-    def __init__(self, job_dir: str, seen: DataFrame | None, keep_origin: bool = False,
+    def __init__(self, job_dir: str, held: DataFrame | None = None, keep_origin: bool = False,
                  source_tz: str = "UTC", max_bytes: int = R.MAX_LINE_BYTES):
         self.rows = f"{job_dir}/rows"
         self.rejects = f"{job_dir}/rejects"
-        self.seen = seen
-        self.keep_origin = keep_origin
+        self.held = held
+        self.extra = ["file_name", "line_no"] if keep_origin else []
         self.source_tz = source_tz
         self.max_bytes = max_bytes
 
+    def keyed(self, feed: DataFrame) -> DataFrame:
+        bad = F.col("error").isNotNull()
+        lines = FeedImport(feed, None, self.source_tz, self.max_bytes).parsed.select(
+            F.col("id").cast("bigint").alias("id"), F.when(bad, F.col("file_name")).alias("bad_file"),
+            F.when(bad, F.col("line_no")).alias("bad_line"), *ORDER, *RECORD, "error",
+            F.when(bad, F.col("line")).alias("line"))
+        first = first_ever(with_held(lines, self.held), ["id", "bad_file", "bad_line"], ["fed", *ORDER],
+                           [*RECORD, "error", "line"])
+        return first.where("fed")
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        run = FeedImport(batch, self.seen, self.source_tz, self.max_bytes)
-        write_batch_partition(run.rejects.select("file_name", "line_no", "line", "error"),
-                              self.rejects, batch_id)
-        extra = ["file_name", "line_no"] if self.keep_origin else None
-        keyed_append_batch(spark, to_activities(run.loaded, extra), self.rows, batch_id)
+        bad = F.col("error").isNotNull()
+        write_batch_partition(batch.where(bad).select("file_name", "line_no", "line", "error"), self.rejects, batch_id)
+        write_batch_partition(to_activities(batch.where(~bad), self.extra), self.rows, batch_id)
 
 
 class DigestStream:
@@ -69,11 +88,12 @@ class DigestStream:
     def __init__(self, job_dir: str):
         self.rows = f"{job_dir}/rows"
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+    def keyed(self, docs: DataFrame) -> DataFrame:
         digest = F.coalesce(text_digest(F.col("text")), F.lit("null"))
-        firsts = (batch.select(digest.alias("digest"), "doc_id")
-                  .groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
-        keyed_append_batch(batch.sparkSession, firsts, self.rows, batch_id, key="digest")
+        return first_ever(docs.select(digest.alias("digest"), "doc_id"), ["digest"], ["doc_id"])
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        write_batch_partition(batch, self.rows, batch_id)
 
 
 class BloomStream:
@@ -114,20 +134,22 @@ class BloomStream:
 class CommandBatches:
     """Message handling shared by the command-topic jobs.
 
-    Each batch's messages are reduced to those whose ``(msg_partition,
-    msg_offset)`` no earlier batch delivered, written to ``messages``, read
-    back, and passed to ``handler`` before the batch's progress is recorded.
+    A message delivered again, with a ``(msg_partition, msg_offset)`` known to
+    the state store, is dropped. Each batch's new messages are written to
+    ``messages``, read back, and passed to ``handler`` before the batch's
+    progress is recorded.
     """
 
     def __init__(self, job_dir: str, handler=None):
         self.messages = f"{job_dir}/messages"
         self.handler = handler
 
+    def keyed(self, messages: DataFrame) -> DataFrame:
+        return messages.dropDuplicates(MESSAGE_KEY)
+
     def new_messages(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        spark = batch.sparkSession
-        unique = batch.dropDuplicates(MESSAGE_KEY)
-        keyed_append_batch(spark, unique, self.messages, batch_id, key=MESSAGE_KEY)
-        return batch_rows(spark, self.messages, batch_id, unique)
+        write_batch_partition(batch, self.messages, batch_id)
+        return batch_rows(batch.sparkSession, self.messages, batch_id, batch)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         fresh = self.new_messages(batch, batch_id)
@@ -136,29 +158,29 @@ class CommandBatches:
 
 
 class CommandImportStream(CommandBatches):
-    """Streaming command-driven import: each announced file is imported once.
+    """Streaming command-driven import: each announced file is read once.
 
-    State: ``imported`` (paths with the batch that imported them), ``rows``
-    (appended activities) and ``rejects`` (bad commands, missing files, bad
-    archives and bad lines, each with a reason).
+    ``listing`` says which files have landed, without their bytes, so a batch
+    opens only the files that it imports. The first valid line of each id in a
+    batch goes to ``found``, from where ``NewActivities`` takes it.
+    ``imported`` holds the paths read by each batch, and ``rejects`` bad
+    commands, missing files, bad archives and bad lines, each with a reason.
     """
 
-    def __init__(self, job_dir: str, landed: DataFrame, seen: DataFrame | None,
-                 import_dir: str = "/data/import/", source_tz: str = "UTC"):
+    def __init__(self, job_dir: str, listing: DataFrame, import_dir: str = "/data/import/", source_tz: str = "UTC"):
         super().__init__(job_dir)
-        self.rows = f"{job_dir}/rows"
+        self.found = f"{job_dir}/found"
         self.rejects = f"{job_dir}/rejects"
         self.imported = f"{job_dir}/imported"
-        self.landed = landed
-        self.seen = seen
+        self.listing = listing
         self.import_dir = import_dir
         self.source_tz = source_tz
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = self.new_messages(batch, batch_id)
-        run = CommandImport(fresh, self.landed, self.seen, self.import_dir, self.source_tz,
-                            done=_earlier(spark, self.imported, batch_id))
+        run = CommandImport(fresh, self.listing, None, self.import_dir, self.source_tz,
+                            done=earlier_batches(spark, self.imported, batch_id))
         archives = run.archives
         archives.prepare()
         text = F.lit(None).cast("string")
@@ -178,7 +200,26 @@ class CommandImportStream(CommandBatches):
         write_batch_partition(bad_commands.unionByName(missing).unionByName(bad_files).unionByName(bad_lines),
                               self.rejects, batch_id)
         write_batch_partition(run.announced.select("path"), self.imported, batch_id)
-        keyed_append_batch(spark, archives.activities, self.rows, batch_id)
+        if not has_batch(spark, self.found, batch_id):
+            write_batch_partition(archives.winners.select("id", *RECORD), self.found, batch_id)
+
+
+class NewActivities:
+    """Second half of the command-driven import: new ids among the rows found, each once.
+
+    Its source are the batches of ``found``; a batch that was found earlier
+    wins. ``held`` is a stream of the target's ``ACT_ID``.
+    """
+
+    def __init__(self, job_dir: str, held: DataFrame | None = None):
+        self.rows = f"{job_dir}/rows"
+        self.held = held
+
+    def keyed(self, found: DataFrame) -> DataFrame:
+        return first_ever(with_held(found, self.held), ["id"], ["fed", "batch_id"], RECORD).where("fed")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        write_batch_partition(to_activities(batch), self.rows, batch_id)
 
 
 class ManifestStream:

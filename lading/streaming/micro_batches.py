@@ -20,6 +20,8 @@ from collections.abc import Callable
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from lading.streaming.keyed_state import use_state_store
+
 Handler = Callable[[DataFrame, int], None]
 
 
@@ -51,7 +53,8 @@ def run_available(stream: DataFrame, handler: Handler, checkpoint: str,
             state["stopped"] = True
             raise StopRequested(f"stop requested after batch {batch_id}")
 
-    query = (stream.writeStream.foreachBatch(each)
+    use_state_store(stream.sparkSession)
+    query = (stream.writeStream.foreachBatch(each).outputMode("update")
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
