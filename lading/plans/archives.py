@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from lading.functions import records as R
 from lading.operators.dedup import drop_seen, first_per_key
 from lading.plans.feed import to_activities
-from lading.plans.runs import run_import
-from lading.session import fresh_dir, stored
+from lading.plans.runs import log_files, run_import
+from lading.session import fresh_dir, scratch, stored
 from lading.sinks import tables as sinks
 from lading.sources import archives as A
 from lading.sources.tables import read_table
@@ -59,8 +59,8 @@ class ArchiveImport:
 
     @cached_property
     def status(self) -> DataFrame:
-        """One row per file: ``path, entry, error`` (null error when readable)."""
-        return A.status_rows(self.framed).select("path", "entry", "error")
+        """One row per file: ``path, entry, error`` (null error when readable), ``started_at`` and ``elapsed_s``."""
+        return A.status_rows(self.framed).select("path", "entry", "error", "started_at", "elapsed_s")
 
     @cached_property
     def failures(self) -> DataFrame:
@@ -129,9 +129,18 @@ class ArchiveImport:
                         (F.coalesce("valid", zero) - F.coalesce("loaded", zero)).alias("duplicates"),
                         F.coalesce("rejected", zero).alias("rejected")))
 
-    def prepare(self) -> None:
+    def prepare(self, folder: str | None = None) -> None:
         """Frame the archives once; rows, quarantine and report then read the stored lines."""
-        self.framed = stored(self.framed, "framed-lines")
+        self.framed = stored(self.framed, "framed-lines", folder)
+
+    #: The report that tells of each file, and its columns for the log.
+    logged = "report", ["path", "status", "loaded", "elapsed_s"]
+
+    @cached_property
+    def reports(self) -> dict[str, DataFrame]:
+        """``report`` with when the work on each file began and how long it took."""
+        times = self.status.select("path", "started_at", "elapsed_s")
+        return {"report": self.report.join(times, "path")}
 
     @cached_property
     def quarantine(self) -> DataFrame:
@@ -245,8 +254,16 @@ def archive_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def import_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per archive: status and lines read, loaded, duplicate and rejected."""
-    return _run(spark, data_dir).report
+    """Per archive: status and lines read, loaded, duplicate and rejected.
+
+    Each archive's outcome and time also go to the log.
+    """
+    job = _run(spark, data_dir)
+    with scratch(spark, "import-report") as between:
+        job.prepare(between)
+        found = stored(job.reports["report"], "import-report")
+    log_files(found.select(*job.logged[1]))
+    return found.drop("started_at", "elapsed_s")
 
 
 def batch_rows(spark: SparkSession, data_dir: str, size: int = 100) -> DataFrame:

@@ -25,6 +25,7 @@ from lading.plans.archives import ArchiveImport
 from lading.plans.runs import run_import
 from lading.session import fresh_dir, stored
 from lading.sinks import messages as M
+from lading.sinks.runs import RunTables
 from lading.sources.tables import read_table
 
 MESSAGE_KEY = ["msg_partition", "msg_offset"]
@@ -122,10 +123,45 @@ class CommandImport:
         files = self.landed.join(stored(self.announced, "announced-files"), "path")
         return ArchiveImport(files, self.seen, self.source_tz, order=[*ARRIVAL, "line_no"])
 
-    @cached_property
+    @property
     def activities(self) -> DataFrame:
         return self.archives.activities
 
+    @property
+    def loaded(self) -> DataFrame:
+        return self.archives.loaded
+
+    @loaded.setter
+    def loaded(self, rows: DataFrame) -> None:
+        self.archives.loaded = rows
+
+    @property
+    def quarantine(self) -> DataFrame:
+        return self.archives.quarantine
+
+    def prepare(self, folder: str | None = None) -> None:
+        """Frame the announced archives once."""
+        self.archives.prepare(folder)
+
+    #: The report that tells of each file, and its columns for the log.
+    logged = "log", ["filename", "outcome", "rows_loaded", "elapsed_seconds"]
+
+    @cached_property
+    def log(self) -> DataFrame:
+        """Outcome, rows loaded, start and duration of each announced name's import."""
+        files = self.archives.reports["report"].select("path", F.col("status").alias("outcome"), "loaded",
+                                                       "started_at", "elapsed_s")
+        return self.resolved.join(files, "path", "left").select(
+            "filename", F.coalesce("outcome", F.lit(C.MISSING_FILE)).alias("outcome"),
+            F.coalesce("loaded", F.lit(0).cast("bigint")).alias("rows_loaded"),
+            F.coalesce("started_at", F.current_timestamp()).alias("started_at"),
+            F.coalesce("elapsed_s", F.lit(0.0)).alias("elapsed_seconds"))
+
+    @cached_property
+    def reports(self) -> dict[str, DataFrame]:
+        return self.archives.reports | {"rejected_messages": self.rejected, "missing_files": self.missing,
+                                        "log": self.log}
+
     @cached_property
     def command_rejects(self) -> DataFrame:
         """Per reason: messages and their first and last broker times."""
@@ -275,7 +311,15 @@ def import_announced_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rejected messages and commands whose file never landed are written beside it.
     """
-    job, folder = _run(spark, data_dir), fresh_dir(spark, "command-import")
-    job.rejected.write.parquet(f"{folder}/rejected_messages")
-    job.missing.write.parquet(f"{folder}/missing_files")
-    return run_import(spark, job.archives, folder)
+    return run_import(spark, _run(spark, data_dir), fresh_dir(spark, "command-import"))
+
+
+def import_log(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Outcome and duration of every announced file's import, over all runs into ``folder`` (a new one by default).
+
+    The time of a file is taken in the task that reads it: from opening the
+    archive until its last line was handed on for parsing.
+    """
+    folder = folder or fresh_dir(spark, "command-import")
+    run_import(spark, _run(spark, data_dir), folder)
+    return RunTables(spark, folder).read("log")

@@ -78,12 +78,15 @@ class CrossSourceImport:
             F.lit(FEED).alias("source"), F.col("file_name").alias("file"), "line_no", "line", "error")
         return bad_files.unionByName(bad_archive_lines).unionByName(bad_feed_lines)
 
+    logged = None
+
     #: Counts by file are those of the two sources' own imports.
-    report = None
+    reports: dict[str, DataFrame] = {}
 
-    def prepare(self) -> None:
-        """Frame the archives once."""
-        self.archives.prepare()
+    def prepare(self, folder: str | None = None) -> None:
+        """Frame the archives and parse the feed once."""
+        self.archives.prepare(folder)
+        self.feed.prepare(folder)
 
 
 def cross_source_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,13 +54,22 @@ class FeedImport:
         self.max_bytes = max_bytes
 
     @cached_property
-    def data_lines(self) -> DataFrame:
-        return skip_header(self.feed)
+    def lines(self) -> DataFrame:
+        """Every line (line 1 and copies included), parsed with the byte limit."""
+        return parsed_lines(self.feed, self.source_tz, self.max_bytes)
 
     @cached_property
     def parsed(self) -> DataFrame:
-        """Every data line (copies included), parsed with the byte limit."""
-        return parsed_lines(self.data_lines, self.source_tz, self.max_bytes)
+        """Every data line (copies included)."""
+        return skip_header(self.lines)
+
+    def prepare(self, folder: str | None = None) -> None:
+        """Parse the feed once; rows, quarantine and report then read the stored result.
+
+        Only a rejected line keeps its text.
+        """
+        text = F.when(F.col("error").isNotNull(), F.col("line")).alias("line")
+        self.lines = stored(self.lines.select(*ORDER, text, "id", "name", "time_of_start", "error"), "parsed-lines", folder)
 
     @cached_property
     def rejects(self) -> DataFrame:
@@ -110,8 +119,7 @@ class FeedImport:
         read and only its position and a reject flag are shuffled to count
         copies (a hash aggregate, combined map-side), never the line text.
         """
-        parsed = R.with_record(self.feed.select(*LINE_KEY, "line"), "line", self.source_tz, self.max_bytes)
-        per_line = (parsed.select(*LINE_KEY, F.col("error").isNotNull().alias("bad"))
+        per_line = (self.lines.select(*LINE_KEY, F.col("error").isNotNull().alias("bad"))
                     .groupBy(*LINE_KEY)
                     .agg(F.count(F.lit(1)).alias("copies"), F.max("bad").alias("bad")))
         data = F.col("line_no") != 1
@@ -128,6 +136,13 @@ class FeedImport:
                         (F.col("valid") - F.coalesce("loaded", F.lit(0))).cast("bigint").alias("duplicates"),
                         "rejected", F.col("repeats").cast("bigint").alias("repeats")))
 
+    #: No file's own time is known: a feed file is read by many tasks.
+    logged = None
+
+    @cached_property
+    def reports(self) -> dict[str, DataFrame]:
+        return {"report": self.report}
+
 
 def to_activities(rows: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Shape records into the target's columns; ``obs`` is not carried.

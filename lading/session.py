@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,13 +46,24 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/lading/{name}-{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+@contextmanager
+def scratch(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new shared folder for a job's intermediate tables, deleted when the job ends."""
+    path = fresh_dir(spark, name)
+    try:
+        yield path
+    finally:
+        delete_own(spark, path)
+
+
+def stored(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
     """``df`` written once to a new shared folder and read again from there.
 
     Later steps start from the files, so a lost executor costs no more than
-    its own tasks and nothing before the write runs twice.
+    its own tasks and nothing before the write runs twice. The table lies in
+    ``folder`` if given, such as that of ``scratch``.
     """
-    path = fresh_dir(df.sparkSession, name)
+    path = f"{folder}/{name}" if folder else fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -66,6 +79,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def create_empty(spark: SparkSession, path: str) -> None:
+    """Create an empty file, with its folder if need be; fails if it exists."""
+    fs, jpath = _fs(spark, path)
+    fs.create(jpath, False).close()
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job made itself in this run."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in the folder ``path`` (empty when it does not exist)."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isFile()]
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     fs, jpath = _fs(spark, path)

@@ -23,16 +23,20 @@ from __future__ import annotations
 import io
 import re
 import sys
+import time
 import uuid
 import zipfile
 from collections.abc import Iterator, Sequence
+from datetime import datetime, timezone
 
 import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from lading.session import stored
 
@@ -47,6 +51,8 @@ LINE_TOO_LONG = "line_too_long"
 # Lines handed back to the JVM per Arrow batch.
 CHUNK_ROWS = 8192
 _READ_BYTES = 1 << 20
+# Data entries up to this size are unpacked once and held; larger ones are unpacked to check them, then to read them.
+HELD_BYTES = 64 << 20
 
 SCAN_FIELDS = [
     T.StructField("path", T.StringType()),
@@ -70,6 +76,8 @@ FRAME_FIELDS = [
     T.StructField("line", T.StringType()),
     T.StructField("error", T.StringType()),
     T.StructField("bad_utf8", T.BooleanType()),
+    T.StructField("started_at", T.TimestampType()),
+    T.StructField("elapsed_s", T.DoubleType()),
 ]
 
 
@@ -91,10 +99,10 @@ def _open_file(path: str):
 
 
 def _open(row: dict):
-    """``(zipfile, entries, chosen, error)`` for one file, from its bytes or its path.
+    """``(data, entries, chosen, error)`` for one file, from its bytes or its path.
 
-    The chosen entry is decompressed once and its checksum verified, so a
-    damaged archive is refused before any of its lines is used.
+    The chosen entry is decompressed and its checksum verified, so a damaged
+    archive is refused before any of its lines is used. ``data`` opens it.
     """
     source = io.BytesIO(row["content"]) if "content" in row else _open_file(row.get("location") or row["path"])
     try:
@@ -104,14 +112,17 @@ def _open(row: dict):
         return None, [], None, BAD_ARCHIVE
     chosen = next((i for i in infos if is_data_entry(i.filename)), None)
     if chosen is None:
-        return zf, infos, None, NO_CSV_ENTRY
+        return None, infos, None, NO_CSV_ENTRY
     try:
         with zf.open(chosen) as f:
+            if chosen.file_size <= HELD_BYTES:
+                held = f.read()
+                return lambda: io.BytesIO(held), infos, chosen, None
             while f.read(_READ_BYTES):
                 pass
     except Exception:
         return None, [], None, BAD_ARCHIVE
-    return zf, infos, chosen, None
+    return lambda: zf.open(chosen), infos, chosen, None
 
 
 def _carried(row, carry: Sequence[str]) -> dict:
@@ -123,7 +134,7 @@ def _scan_batches(batches: Iterator[pd.DataFrame], carry: Sequence[str]) -> Iter
         out = []
         for row in pdf.itertuples(index=False):
             r = row._asdict()
-            zf, _, chosen, error = _open(r)
+            _, _, chosen, error = _open(r)
             out.append({"path": r["path"],
                         "entry": chosen.filename if chosen else None,
                         "entry_bytes": chosen.file_size if chosen else None,
@@ -136,7 +147,7 @@ def _entry_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out = []
         for row in pdf.to_dict("records"):
             path = row["path"]
-            zf, infos, chosen, error = _open(row)
+            _, infos, chosen, error = _open(row)
             if error == BAD_ARCHIVE:
                 continue
             for n, info in enumerate(infos, start=1):
@@ -152,37 +163,29 @@ def _decode(raw: bytes) -> tuple[str, bool]:
         return raw.decode("utf-8", errors="replace"), True
 
 
-def _frame_batches(batches: Iterator[pd.DataFrame], max_bytes: int,
-                   carry: Sequence[str]) -> Iterator[pd.DataFrame]:
-    cols = ["path", "entry", "line_no", "line", "error", "bad_utf8", *carry]
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            r = row._asdict()
-            extra = _carried(r, carry)
-            path = r["path"]
-            zf, _, chosen, error = _open(r)
-            entry = chosen.filename if chosen else None
-            # Line 0 is the archive's own status row.
-            out = [{"path": path, "entry": entry, "line_no": 0, "line": None,
-                    "error": error, "bad_utf8": False, **extra}]
-            if chosen is not None:
-                with zf.open(chosen) as f:
-                    n = 0
-                    # A ZipExtFile iterates on b"\n" and keeps it; the last
-                    # piece comes without one when the entry has no final LF.
-                    for raw in f:
-                        n += 1
-                        if raw.endswith(b"\n"):
-                            raw = raw[:-1]
-                        text, bad = _decode(raw)
-                        out.append({"path": path, "entry": entry, "line_no": n, "line": text,
-                                    "error": LINE_TOO_LONG if len(raw) > max_bytes else None,
-                                    "bad_utf8": bad, **extra})
-                        if len(out) >= CHUNK_ROWS:
-                            yield pd.DataFrame(out, columns=cols)
-                            out = []
-            if out:
-                yield pd.DataFrame(out, columns=cols)
+def _frame_batches(batches: Iterator[pa.RecordBatch], max_bytes: int, carry: Sequence[str],
+                   schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        started, clock = datetime.now(timezone.utc), time.perf_counter()
+        data, _, chosen, error = _open(row)
+        same = {"path": row["path"], "entry": chosen.filename if chosen else None, **_carried(row, carry)}
+        out = []
+        if chosen is not None:
+            with data() as f:
+                # The file iterates on b"\n" and keeps it; the last piece comes
+                # without one when the entry has no final LF.
+                for n, raw in enumerate(f, start=1):
+                    raw = raw.removesuffix(b"\n")
+                    text, bad = _decode(raw)
+                    out.append({"line_no": n, "line": text, "bad_utf8": bad,
+                                "error": LINE_TOO_LONG if len(raw) > max_bytes else None, **same})
+                    if len(out) >= CHUNK_ROWS:
+                        yield pa.RecordBatch.from_pylist(out, schema)
+                        out = []
+        # Line 0 is the archive's own status row. It comes last, when all lines were handed on for parsing.
+        out.append({"line_no": 0, "error": error, "bad_utf8": False, "started_at": started,
+                    "elapsed_s": time.perf_counter() - clock, **same})
+        yield pa.RecordBatch.from_pylist(out, schema)
 
 
 def _carry_fields(df: DataFrame, carry: Sequence[str]) -> list[T.StructField]:
@@ -233,14 +236,16 @@ def frame_archives(files: DataFrame, max_bytes: int = 256, carry: Sequence[str]
     """Numbered lines of each archive's data entry, plus one status row per file.
 
     Rows with ``line_no`` 0 carry the archive status (``error`` null, or
-    ``bad_archive`` / ``no_csv_entry``). Rows with ``line_no`` >= 1 are the
+    ``bad_archive`` / ``no_csv_entry``), when work on it began and the seconds
+    from then until its last line was handed on. Rows with ``line_no`` >= 1 are the
     entry's lines split on LF, decoded as UTF-8 with replacement (CR kept),
     with ``error`` ``line_too_long`` when the raw bytes exceed ``max_bytes``
     and ``bad_utf8`` when the raw bytes were not valid UTF-8.
     """
     carry = list(carry)
     schema = T.StructType(FRAME_FIELDS + _carry_fields(files, carry))
-    return _archives(files, carry).mapInPandas(lambda it: _frame_batches(it, max_bytes, carry), schema)
+    arrow = to_arrow_schema(schema)
+    return _archives(files, carry).mapInArrow(lambda it: _frame_batches(it, max_bytes, carry, arrow), schema)
 
 
 def status_rows(framed: DataFrame) -> DataFrame:

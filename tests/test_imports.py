@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import subprocess
 import sys
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from lading.functions import commands as C
-from lading.plans.archives import ArchiveImport
+from lading.plans.archives import ArchiveImport, zip_csv_scan
+from lading.plans.commands import import_log, resolve_files
 from lading.plans.feed import FeedImport, daily_incremental_import
 from lading.plans.runs import run_import
+from lading.sinks.runs import RunTables
 from lading.sources.tables import read_table
 
 
@@ -27,7 +29,62 @@ def test_import_writes_its_tables_once(spark, sf0001, scratch_dir, source):
     rejects = spark.read.parquet(f"{scratch_dir}/rejects")
     assert tuple(sums) == (target.count(), rejects.where("line_no is not null").count(), 0)
     assert rejects.where("error is null").count() == 0
+    n_rejects = rejects.count()
     assert run_import(spark, job(), scratch_dir).count() == 0
+    tables = RunTables(spark, scratch_dir)
+    assert len(tables.published()) == 2
+    assert tables.read("rejects").count() == n_rejects and tables.read("activities").count() == target.count()
+
+
+@pytest.mark.parametrize("cut", ["activities", "report", None])
+def test_run_that_fails_leaves_nothing(spark, sf0001, scratch_dir, monkeypatch, cut):
+    job = lambda: FeedImport(read_table(spark, sf0001, "feed_lines"), None)
+    write, kept = RunTables.write, []
+
+    def broken(self, table, rows):
+        if table == cut:
+            raise RuntimeError("made-up failure")
+        return write(self, table, rows)
+
+    monkeypatch.setattr(RunTables, "write", broken)
+    if cut is None:
+        # A killed run deletes nothing and publishes nothing.
+        monkeypatch.setattr(RunTables, "discard", lambda self: kept.append(self.run))
+        monkeypatch.setattr(RunTables, "publish", lambda self: 1 / 0)
+    with pytest.raises((RuntimeError, ZeroDivisionError)):
+        run_import(spark, job(), scratch_dir)
+    monkeypatch.undo()
+    tables = RunTables(spark, scratch_dir)
+    assert tables.read("activities") is None and tables.read("rejects") is None
+    first = run_import(spark, job(), scratch_dir)
+    assert first.count() == tables.read("activities").count() > 0
+
+
+def test_feed_is_scanned_once(spark, sf0001, scratch_dir, monkeypatch):
+    job = FeedImport(read_table(spark, sf0001, "feed_lines"), None)
+    job.prepare(scratch_dir)
+    for table in (job.quarantine, job.activities, job.report):
+        assert all(scratch_dir in f for f in table.inputFiles())
+
+
+def test_import_log_tells_of_each_file(spark, sf0001, scratch_dir, caplog):
+    start = datetime.now()
+    caplog.set_level("INFO")
+    found = import_log(spark, sf0001, scratch_dir).collect()
+    end = datetime.now()
+    status = {r.filename: r.status for r in resolve_files(spark, sf0001).collect()}
+    errors = {r.path.split("/")[-1]: r.error for r in zip_csv_scan(spark, sf0001).collect()}
+    assert {r.filename: r.outcome for r in found} == {
+        name: "missing_file" if s == "missing_file" else errors[name] or "ok" for name, s in status.items()}
+    assert len(found) == len(status)
+    assert sum(r.rows_loaded for r in found) == RunTables(spark, scratch_dir).read("activities").count()
+    assert all((r.elapsed_seconds == 0) == (r.outcome == "missing_file") for r in found)
+    assert all(start <= r.started_at <= end for r in found)
+    assert len({r.elapsed_seconds for r in found}) > 2
+    logged = [r.getMessage() for r in caplog.records if "rows loaded" in r.getMessage()]
+    assert {line.rsplit(": ", 1)[0] for line in logged} == set(status)
+    again = import_log(spark, sf0001, scratch_dir)
+    assert again.count() == 2 * len(found)
 
 
 @pytest.mark.parametrize("value, error", [
