@@ -1,16 +1,21 @@
 """Score text for toxicity by how well toxic and ordinary text compress it.
 
 Two zstandard dictionaries are trained on labelled passages. Both list the
-words common to all text. The toxic one adds the words that toxic text owns,
-the ordinary one adds ordinary words of the same total length, so that the
-common part lies at the same distance in both. A word's frequency is its
-number of different neighbour pairs, so copies of a document count once.
+words common to all text. The toxic one adds the words and word beginnings
+that toxic text owns, the ordinary one as many bytes of ordinary words, so that
+the common part lies at the same distance in both. To be owned, a string must
+be clearly more common in toxic passages than any string is in a group of
+ordinary passages against the rest: that much comes about by chance. An
+occurrence between the same neighbours as before does not count again, so
+copies of a document count once.
 
 A text is cut into windows of a few words, each compressed with both
-dictionaries. Windows that the toxic one makes shorter by ``LEAST_SAVED``
-bytes or more are evidence. The bytes they save are compared with what
-ordinary text of that length saves by chance, in standard deviations, and a
-logistic curve fitted on the training passages turns that into a score.
+dictionaries. What the toxic one saves is evidence from ``LEAST_SAVED`` bytes
+on. The strongest run of windows counts, be it one paragraph of a long
+text or all of it: the sum of its evidence less a small toll for each window.
+The logarithm of the number of windows is taken off, as longer texts have
+stronger runs by chance. A logistic curve fitted on the training passages turns
+the rest into a score.
 
 A null, empty or wordless text has no evidence and gets the score of such
 texts. Without labelled rows of both classes every score is 0. Repeated rows
@@ -19,8 +24,7 @@ each get their own score, and a null ``doc_id`` passes through.
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,41 +38,81 @@ from lading.llm.samples import held_out, labelled_passages
 #: ASCII that is neither letter nor blank is taken out, and blanks become spaces.
 REMOVED = bytes(c for c in range(0x21, 0x7F) if not chr(c).isalpha())
 BLANKS = bytes(0x20 if c <= 0x20 else c for c in range(256))
-#: Words in a window, and the bytes that a window must save to count.
-WINDOW, LEAST_SAVED = 8, 3
+#: Words in a window, the bytes that a window must save to count, and the toll of a window in a run.
+WINDOW, LEAST_SAVED, TOLL = 8, 3, 0.2
+#: Runs known to both dictionaries, put around a window. zstandard stores a block as it is unless it saves a few
+#: bytes, which the lead ensures, and it looks for no matches in a block's last bytes, which are the tail's.
+LEAD, TAIL = bytes(range(33, 57)), bytes(range(1, 18))
+#: Lengths in characters of the word beginnings that a class may own.
+BEGINNINGS = range(4, 9)
 
 
 def words(text: str) -> list[bytes]:
     return text.lower().encode().translate(BLANKS, REMOVED).split()
 
 
-def owned_words(here: dict[bytes, int], there: dict[bytes, int]) -> list[bytes]:
-    """Words clearly more frequent here than there, the most frequent last."""
-    all_here, all_there = sum(here.values()), sum(there.values())
-    found = []
-    for word, count in here.items():
-        other = there.get(word, 0)
-        expected = (count + other) * all_here / (all_here + all_there)
-        rate = (count / all_here) / ((other + 0.5) / all_there)
-        if count >= 5 and rate >= 4 and count - expected > 4 * math.sqrt(expected):
-            found.append((count, word))
-    return [word for _, word in sorted(found)]
+def strings(word: bytes) -> list[bytes]:
+    """The word between blanks, and its beginnings after a blank."""
+    text = word.decode()
+    return [b" " + word + b" ", *[b" " + text[:n].encode() for n in BEGINNINGS if n < len(text)]]
+
+
+def strings_by_text(passages: list[str]) -> list[set[bytes]]:
+    """For each passage its strings, of words that stand between new neighbours."""
+    seen, known, found = defaultdict(set), {}, []
+    for text in passages:
+        ws, own = words(text), set()
+        for before, word, after in zip([b"", *ws], ws, [*ws[1:], b""]):
+            if (before, after) not in seen[word]:
+                seen[word].add((before, after))
+                own.add(word)
+        for word in own:
+            if word not in known:
+                known[word] = strings(word)
+        found.append({s for word in own for s in known[word]})
+    return found
+
+
+def leading(here: Counter, n_here: int, there: Counter, n_there: int) -> dict[bytes, float]:
+    """Strings at least four times as common here as there, with their share of the passages here."""
+    return {s: count / n_here for s, count in here.items()
+            if count >= 5 and count / n_here >= 4 * (there[s] + 0.5) / n_there}
+
+
+def owned_strings(toxic: list[set[bytes]], ordinary: list[set[bytes]]) -> list[bytes]:
+    """Strings that toxic passages own, without those that begin another one."""
+    count = lambda rows: Counter(s for row in rows for s in row)
+    # Groups as large as the toxic class, two at least.
+    n = max(2, min(8, round(len(ordinary) / len(toxic))))
+    groups = [ordinary[i::n] for i in range(n)]
+    counts = [count(group) for group in groups]
+    every = Counter()
+    for counted in counts:
+        every.update(counted)
+    chance = 0.0
+    for group, counted in zip(groups, counts):
+        if 0 < len(group) < len(ordinary):
+            rest = Counter(every)
+            rest.subtract(counted)
+            chance = max([chance, *leading(counted, len(group), rest, len(ordinary) - len(group)).values()])
+    owned = leading(count(toxic), len(toxic), every, len(ordinary))
+    found: list[bytes] = []
+    for string in sorted((s for s, share in owned.items() if share > 1.5 * chance), reverse=True):
+        if not found or not found[-1].startswith(string):
+            found.append(string)
+    return found
 
 
 def dictionaries(rows: list[tuple[int, str]], common: int = 2500) -> tuple[bytes, bytes] | None:
     """Contents of the ordinary and the toxic dictionary from (toxic, text) rows."""
-    pairs = [defaultdict(set), defaultdict(set)]
-    for toxic, text in rows:
-        ws = words(text)
-        for before, word, after in zip([b"", *ws], ws, [*ws[1:], b""]):
-            pairs[toxic][word].add((before, after))
-    ordinary, toxic = [{w: len(p) for w, p in kind.items()} for kind in pairs]
-    if not ordinary or not toxic:
+    ordinary, toxic = [strings_by_text([t for y, t in rows if y == kind]) for kind in (0, 1)]
+    if not any(ordinary) or not any(toxic):
         return None
-    own = owned_words(toxic, ordinary)
-    frequent = sorted(ordinary.keys() - set(own), key=lambda w: (-ordinary[w], w))[:common]
-    shared, added = b" ".join([b"", *reversed(frequent), b""]), b" ".join([*own, b""])
-    return shared + shared[len(shared) - len(added):], shared + added
+    own = owned_strings(toxic, ordinary)
+    whole = Counter(s for row in ordinary for s in row if s.endswith(b" "))
+    frequent = sorted(whole.keys() - set(own), key=lambda s: (-whole[s], s))[:common]
+    shared, added = b"".join(s[:-1] for s in reversed(frequent)) + b" ", b"".join(own)
+    return shared + shared[len(shared) - len(added):] + LEAD, shared + added + LEAD
 
 
 def compressor(content: bytes) -> zstandard.ZstdCompressor:
@@ -84,33 +128,32 @@ def compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(compression_params=settings, dict_data=data)
 
 
-def evidence(text: str, ordinary: zstandard.ZstdCompressor, toxic: zstandard.ZstdCompressor) -> tuple[int, int]:
-    """Bytes saved by the toxic dictionary in windows that count, and the number of windows."""
-    ws, saved, windows = words(text), 0, 0
+def evidence(text: str, ordinary: zstandard.ZstdCompressor, toxic: zstandard.ZstdCompressor) -> tuple[float, int]:
+    """Bytes saved by the toxic dictionary in the strongest run of windows, and the number of windows."""
+    ws, strongest, run, windows = words(text), 0.0, 0.0, 0
     for start in range(0, len(ws), WINDOW):
-        window = b" ".join([b"", *ws[start:start + WINDOW], b""])
-        gain = len(ordinary.compress(window)) - len(toxic.compress(window))
-        saved += gain if gain >= LEAST_SAVED else 0
+        window = LEAD + b" ".join([b"", *ws[start:start + WINDOW], b""]) + TAIL
+        saved = len(ordinary.compress(window)) - len(toxic.compress(window))
+        run = max(0.0, run + (saved if saved >= LEAST_SAVED else 0) - TOLL)
+        strongest = max(strongest, run)
         windows += 1
-    return saved, windows
+    return strongest, windows
 
 
 @dataclass(frozen=True)
 class Model:
-    """Dictionary contents, the chance saving of an ordinary window, and the score curve."""
+    """Dictionary contents and the score curve."""
 
     contents: tuple[bytes, bytes]
-    mean: float = 0.0
-    variance: float = 1.0
     curve: tuple[float, float] = (0.0, 0.0)
 
-    def surprise(self, saved, windows):
-        """Saved bytes beyond chance, in standard deviations, on a root scale."""
-        beyond = (saved - self.mean * windows) / np.sqrt(self.variance * np.maximum(windows, 1))
-        return np.sqrt(np.maximum(beyond, 0))
-
     def score(self, saved, windows):
-        return 1 / (1 + np.exp(-self.curve[0] - self.curve[1] * self.surprise(saved, windows)))
+        return 1 / (1 + np.exp(-self.curve[0] - self.curve[1] * beyond_chance(saved, windows)))
+
+
+def beyond_chance(saved, windows):
+    """Evidence less what the best run of so many windows has by chance."""
+    return np.clip(saved - np.log(np.maximum(windows, 1)), -10, 30)
 
 
 def logistic_curve(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
@@ -139,14 +182,9 @@ def train(docs: DataFrame, labels: DataFrame, texts_per_class: int = 2000, passa
     toxic = np.array([y for y, _ in rows])
     saved, windows = np.array([evidence(t, *pair) for _, t in rows], float).T
     plain = toxic == 0
-    # Each window's saving has a variance of about its mean square; a little keeps short texts apart.
-    mean = saved[plain].sum() / max(1.0, windows[plain].sum())
-    variance = max(0.05, float((saved[plain] ** 2).sum() / max(1.0, windows[plain].sum())))
     share = {r["toxic"]: r["count"] for r in labels.where(~held_out()).groupBy("toxic").count().collect()}
     weights = np.where(plain, share[0] / plain.sum(), share[1] / (~plain).sum())
-    model = Model(contents, float(mean), variance)
-    curve = logistic_curve(model.surprise(saved, windows), toxic, weights / weights.mean())
-    return Model(contents, float(mean), variance, curve)
+    return Model(contents, logistic_curve(beyond_chance(saved, windows), toxic, weights / weights.mean()))
 
 
 def score_toxicity(docs: DataFrame, model: Model | None) -> DataFrame:
@@ -157,11 +195,11 @@ def score_toxicity(docs: DataFrame, model: Model | None) -> DataFrame:
         def score(batch):
             found = [evidence(t, *pair) if pair else (0, 0) for t in texts(batch)]
             saved, windows = np.array(found, float).reshape(-1, 2).T
-            return {"doc_id": batch.column("doc_id"), "saved_bytes": saved.astype(np.int64),
+            return {"doc_id": batch.column("doc_id"), "saved_bytes": saved,
                     "score": model.score(saved, windows) if model else np.zeros(len(saved))}
         return score
 
-    return map_slices(docs.select("doc_id", "text"), make, "doc_id bigint, score double, saved_bytes bigint")
+    return map_slices(docs.select("doc_id", "text"), make, "doc_id bigint, score double, saved_bytes double")
 
 
 def toxicity_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
