@@ -16,7 +16,6 @@ are no training rows. Repeated rows each get their own result, and a null
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -29,11 +28,16 @@ from lading.llm.samples import held_out, labelled_passages
 UNDETERMINED = "und"
 #: Bytes compressed at once.
 WINDOW = 1024
-LETTER = re.compile(r"[^\W\d_]")
+#: Smaller windows, tried in turn when two languages tie.
+FINER = (256, 64)
 REMOVED = bytes(c for c in range(0x21, 0x7F) if not chr(c).isalpha())
 BLANKS = bytes(0x20 if c <= 0x20 else c for c in range(256))
 
 
+def has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
+
+
 def plain(text: str) -> bytes:
     return text.lower().encode().translate(BLANKS, REMOVED)
 
@@ -46,7 +50,7 @@ def train_dictionaries(docs: DataFrame, texts_per_language: int = 300, passage:
     rows = labelled_passages(docs, docs.select("doc_id", "lang"), "lang", texts_per_language, passage).collect()
     found: dict[str, list[bytes]] = {}
     for row in rows:
-        if LETTER.search(row["text"]):
+        if has_letter(row["text"]):
             found.setdefault(row["lang"], []).append(plain(row["text"]))
     return {lang: b" ".join(parts) for lang, parts in found.items()}
 
@@ -65,17 +69,21 @@ class Classifier:
     def classify(self, text: str) -> tuple[str, float, bool]:
         """The language, its lead over the next one from 0 to 1, and whether it is rejected.
 
-        Sizes are whole bytes, so the margin says nothing about a text where
-        it comes to less than one; such a text is not rejected.
+        Sizes are whole bytes, so short texts can tie. A tie is settled by
+        smaller windows, for which the dictionary counts more; a text that
+        ties there too is rejected.
         """
-        if not self.compressors or not LETTER.search(text):
+        if not self.compressors or not has_letter(text):
             return UNDETERMINED, 0.0, True
         raw = plain(text)
-        windows = [raw[i:i + WINDOW] for i in range(0, len(raw), WINDOW)]
-        sizes = sorted((sum(len(c.compress(w)) for w in windows), lang) for lang, c in self.compressors.items())
-        (best, lang), second = sizes[0], sizes[min(1, len(sizes) - 1)][0]
+        for width in (WINDOW, *FINER):
+            windows = [raw[i:i + width] for i in range(0, len(raw), width)]
+            sizes = sorted((sum(len(c.compress(w)) for w in windows), lang) for lang, c in self.compressors.items())
+            (best, lang), second = sizes[0], sizes[min(1, len(sizes) - 1)][0]
+            if best < second:
+                break
         lead = 1 - best / second if len(sizes) > 1 else 1.0
-        return lang, lead, lead < self.margin and second * self.margin >= 1
+        return lang, lead, lead < self.margin
 
 
 def identify(docs: DataFrame, dictionaries: dict[str, bytes], margin: float = 0.002) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lading.llm.batches import map_slices, texts
+from lading.session import stored
 
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -116,9 +117,18 @@ def word_ranks(docs: DataFrame, size: int = 20_000) -> dict[str, int]:
     prose = F.regexp_replace(F.lower("text"), f"(?=[acpst])({NAMED}){VALUE}", "$1 ")
     hashed = docs.select(F.xxhash64("text").alias("text_hash"), F.split(prose, "[^a-z]+").alias("words"))
     words = hashed.select("text_hash", F.explode_outer("words").alias("word"))
-    top = (words.where(F.length("word").between(3, LONGEST_WORD)).groupBy("word")
-           .agg(F.count("*").alias("count"), F.min("text_hash").alias("first"), F.max("text_hash").alias("last"))
-           .where("first < last").orderBy(F.desc("count"), "word").limit(size).collect())
+    counts = stored(words.where(F.length("word").between(3, LONGEST_WORD)).groupBy("word")
+                    .agg(F.count("*").alias("count"), F.min("text_hash").alias("first"), F.max("text_hash").alias("last"))
+                    .where("first < last").select("word", "count"), "word-counts")
+    # Every partition would send its own first words. A histogram of the counts, by eighths of a power of two,
+    # shows from which count on there are enough, and only words from there on are ranked.
+    level = F.floor(F.log2("count") * 8)
+    enough, least = 0, 0
+    for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        enough, least = enough + row["count"], row["level"]
+        if enough >= size:
+            break
+    top = counts.where(level >= least).orderBy(F.desc("count"), "word").limit(size).collect()
     return {row["word"]: rank for rank, row in enumerate(top, 1)}
 
 

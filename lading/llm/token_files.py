@@ -77,7 +77,8 @@ def encoder(tokenizer_path: str) -> tuple[Callable[[str], bytes], str]:
     One process keeps it, and the words it remembers, for all its tasks.
     """
     tokenizer = Tokenizer.from_file(tokenizer_path)
-    tokenizer.encode_special_tokens = True
+    # Names of special tokens in a text become those tokens, wherever they stand.
+    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     kind = id_type(tokenizer)
     code = "H" if kind == "<u2" else "I"
 
@@ -91,6 +92,8 @@ def encoder(tokenizer_path: str) -> tuple[Callable[[str], bytes], str]:
     later = WordIds(piece, " ", first)
 
     def encode(text: str) -> bytes:
+        if any(name in text for name in special):
+            return whole(text)
         words = text.split(" ")
         try:
             return first[words[0]] + b"".join(map(later.__getitem__, words[1:]))

@@ -12,7 +12,7 @@ first entries of later periods.
 
 Entries that repeat count once; if a key is added and removed at the same
 time, the removal holds. Entries with a null list, key or time are ignored.
-A capture without a valid URL or without a fetch time matches nothing. Every
+A capture whose URL has no host or without a fetch time matches nothing. Every
 input row comes back, with its own columns.
 """
 
@@ -45,14 +45,19 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
             .select("list", "key", F.col("at").alias("valid_from"), F.coalesce("soon", "later").alias("valid_to")))
 
 
+#: Host and path of a URL, after any user name and before any port. Nothing else is checked: captured URLs hold
+#: blanks, bars and braces.
+HOST_AND_PATH = r"(?s)^\s*[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?(\[[^\]/?#]*\]|[^/?#:]*)(?::[^/?#]*)?([^?#]*)"
+
+
 def url_keys(url) -> F.Column:
     """The keys under which a list may name ``url``, none if it has no host."""
-    host = F.lower(F.try_parse_url(url, F.lit("HOST")))
+    host = F.lower(F.rtrim(F.regexp_extract(url, HOST_AND_PATH, 1), F.lit(".")))
     labels = F.split(host, r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.greatest(F.size(labels) - 1, F.lit(1))),
                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    page = F.concat(host, F.coalesce(F.try_parse_url(url, F.lit("PATH")), F.lit("")))
-    return F.when(host.isNotNull(), F.array_distinct(F.array_append(domains, page))).otherwise(F.array())
+    page = F.concat(host, F.regexp_extract(url, HOST_AND_PATH, 2))
+    return F.when(host != "", F.array_distinct(F.array_append(domains, page))).otherwise(F.array())
 
 
 def match_lists(captures: DataFrame, entries: DataFrame, url: str = "url", time: str = "fetched_at") -> DataFrame:
