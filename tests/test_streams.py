@@ -9,6 +9,7 @@ and before its progress was recorded, then resume from the checkpoint.
 from __future__ import annotations
 
 import json
+import os
 import time
 
 import pytest
@@ -133,3 +134,14 @@ def test_throttle_spaces_batches(spark, scratch_dir):
     starts = sorted(handler.started.values())
     assert all(b - a >= 0.9 for a, b in zip(starts, starts[1:]))
     assert time.time() - start >= 3
+
+
+def test_throttle_holds_across_a_restart(spark, scratch_dir):
+    # Made-up rows: one group of two for each of two runs.
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "ACT_ID bigint, USER_NAME string")
+    throttle.ThrottledAppend(f"{scratch_dir}/rows")(rows, 0)
+    again = throttle.ThrottledAppend(f"{scratch_dir}/rows", min_gap_s=6.0)
+    again(rows.selectExpr("ACT_ID + 10 AS ACT_ID", "USER_NAME"), 1)
+    first, second = sorted(int(name) for name in os.listdir(f"{scratch_dir}/rows_writes") if not name.startswith("."))
+    assert second - first >= 6000
+    assert spark.read.parquet(f"{scratch_dir}/rows").count() == 4
