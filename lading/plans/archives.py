@@ -44,6 +44,9 @@ class ArchiveImport:
     carried through the framing step.
     """
 
+    #: The columns that name one entry that is read.
+    unit = ["path"]
+
     def __init__(self, files: DataFrame, seen: DataFrame | None, source_tz: str = "UTC",
                  max_bytes: int = R.MAX_LINE_BYTES, order: Sequence[str] = ORDER):
         self.files = files
@@ -60,12 +63,12 @@ class ArchiveImport:
     @cached_property
     def status(self) -> DataFrame:
         """One row per file: ``path, entry, error`` (null error when readable), ``started_at`` and ``elapsed_s``."""
-        return A.status_rows(self.framed).select("path", "entry", "error", "started_at", "elapsed_s")
+        return A.status_rows(self.framed).select(*self.unit, "entry", "error", "started_at", "elapsed_s")
 
     @cached_property
     def failures(self) -> DataFrame:
         """Files that cannot be imported, with their reason."""
-        return self.status.where(F.col("error").isNotNull()).select("path", "error")
+        return self.status.where(F.col("error").isNotNull()).select(*self.unit, "error")
 
     @cached_property
     def parsed(self) -> DataFrame:
@@ -77,7 +80,7 @@ class ArchiveImport:
     @cached_property
     def rejects(self) -> DataFrame:
         """Rejected lines: ``path, line_no, line, error``."""
-        return self.parsed.where(F.col("error").isNotNull()).select("path", "line_no", "line", "error")
+        return self.parsed.where(F.col("error").isNotNull()).select(*self.unit, "line_no", "line", "error")
 
     @cached_property
     def valid(self) -> DataFrame:
@@ -112,18 +115,18 @@ class ArchiveImport:
         rows, which depend on every file through the per-id dedup.
         """
         rows = A.framed_after_header(self.framed)
-        rows = rows.select("path", "line_no", "line", F.col("error").alias("_frame_error"))
+        rows = rows.select(*self.unit, "line_no", "line", F.col("error").alias("_frame_error"))
         parsed = R.with_record(rows, "line", self.source_tz, None, prior_error="_frame_error")
         is_line = F.col("line_no") > 1
-        counts = parsed.groupBy("path").agg(
+        counts = parsed.groupBy(*self.unit).agg(
             F.max(F.when(F.col("line_no") == 0, F.coalesce("_frame_error", F.lit(OK)))).alias("status"),
             F.count_if(is_line).alias("lines_read"),
             F.count_if(is_line & F.col("error").isNotNull()).alias("rejected"),
             F.count_if(is_line & F.col("error").isNull()).alias("valid"))
-        loaded = self.loaded.groupBy("path").agg(F.count(F.lit(1)).alias("loaded"))
+        loaded = self.loaded.groupBy(*self.unit).agg(F.count(F.lit(1)).alias("loaded"))
         zero = F.lit(0).cast("bigint")
-        return (counts.join(loaded, "path", "left")
-                .select("path", "status",
+        return (counts.join(loaded, self.unit, "left")
+                .select(*self.unit, "status",
                         F.coalesce("lines_read", zero).alias("lines_read"),
                         F.coalesce("loaded", zero).alias("loaded"),
                         (F.coalesce("valid", zero) - F.coalesce("loaded", zero)).alias("duplicates"),
@@ -139,13 +142,13 @@ class ArchiveImport:
     @cached_property
     def reports(self) -> dict[str, DataFrame]:
         """``report`` with when the work on each file began and how long it took."""
-        times = self.status.select("path", "started_at", "elapsed_s")
-        return {"report": self.report.join(times, "path")}
+        times = self.status.select(*self.unit, "started_at", "elapsed_s")
+        return {"report": self.report.join(times, self.unit)}
 
     @cached_property
     def quarantine(self) -> DataFrame:
         """What an import sets aside: bad archives (no line) and bad lines, with the reason."""
-        bad_files = self.failures.select("path", F.lit(None).cast("bigint").alias("line_no"),
+        bad_files = self.failures.select(*self.unit, F.lit(None).cast("bigint").alias("line_no"),
                                          F.lit(None).cast("string").alias("line"), "error")
         return self.rejects.unionByName(bad_files)
 

@@ -26,7 +26,7 @@ import sys
 import time
 import uuid
 import zipfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import datetime, timezone
 
 import pandas as pd
@@ -86,7 +86,7 @@ def is_data_entry(name: str) -> bool:
     return "/" not in name and ".csv" in name.lower()
 
 
-def _open_file(path: str):
+def open_file(path: str):
     """A seekable reader of the file at ``path``, a plain path or a file-system URI.
 
     A file that cannot be opened raises, so Spark tries the task again.
@@ -98,13 +98,18 @@ def _open_file(path: str):
     return store.open_input_file(root.rstrip("/") + name)
 
 
-def _open(row: dict):
-    """``(data, entries, chosen, error)`` for one file, from its bytes or its path.
+def file_source(row: dict):
+    """A seekable reader of one file, from its bytes or its path."""
+    return io.BytesIO(row["content"]) if "content" in row else open_file(row.get("location") or row["path"])
+
+
+def scan_file(row: dict):
+    """``(data, entries, chosen, error)`` for one file.
 
     The chosen entry is decompressed and its checksum verified, so a damaged
     archive is refused before any of its lines is used. ``data`` opens it.
     """
-    source = io.BytesIO(row["content"]) if "content" in row else _open_file(row.get("location") or row["path"])
+    source = file_source(row)
     try:
         zf = zipfile.ZipFile(source)
         infos = zf.infolist()
@@ -134,7 +139,7 @@ def _scan_batches(batches: Iterator[pd.DataFrame], carry: Sequence[str]) -> Iter
         out = []
         for row in pdf.itertuples(index=False):
             r = row._asdict()
-            _, _, chosen, error = _open(r)
+            _, _, chosen, error = scan_file(r)
             out.append({"path": r["path"],
                         "entry": chosen.filename if chosen else None,
                         "entry_bytes": chosen.file_size if chosen else None,
@@ -147,7 +152,7 @@ def _entry_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out = []
         for row in pdf.to_dict("records"):
             path = row["path"]
-            _, infos, chosen, error = _open(row)
+            _, infos, chosen, error = scan_file(row)
             if error == BAD_ARCHIVE:
                 continue
             for n, info in enumerate(infos, start=1):
@@ -163,36 +168,53 @@ def _decode(raw: bytes) -> tuple[str, bool]:
         return raw.decode("utf-8", errors="replace"), True
 
 
-def _frame_batches(batches: Iterator[pa.RecordBatch], max_bytes: int, carry: Sequence[str],
+def numbered_lines(raws: Iterable[bytes], max_bytes: int) -> Iterator[dict]:
+    """The frame columns of an entry's lines, which come with or without their LF."""
+    for n, raw in enumerate(raws, start=1):
+        raw = raw.removesuffix(b"\n")
+        text, bad = _decode(raw)
+        yield {"line_no": n, "line": text, "bad_utf8": bad, "error": LINE_TOO_LONG if len(raw) > max_bytes else None}
+
+
+def framed_batches(batches: Iterator[pa.RecordBatch], frame: Callable[[dict], Iterator[dict]],
                    schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The rows that ``frame`` yields for each file, handed on in batches of bounded size.
+
+    A row without ``line_no`` tells of an entry's outcome. It comes after the entry's lines,
+    when all were handed on for parsing, and gets number 0 and the time since work on the entry began.
+    """
     for row in (row for batch in batches for row in batch.to_pylist()):
         started, clock = datetime.now(timezone.utc), time.perf_counter()
-        data, _, chosen, error = _open(row)
-        same = {"path": row["path"], "entry": chosen.filename if chosen else None, **_carried(row, carry)}
         out = []
-        if chosen is not None:
-            with data() as f:
-                # The file iterates on b"\n" and keeps it; the last piece comes
-                # without one when the entry has no final LF.
-                for n, raw in enumerate(f, start=1):
-                    raw = raw.removesuffix(b"\n")
-                    text, bad = _decode(raw)
-                    out.append({"line_no": n, "line": text, "bad_utf8": bad,
-                                "error": LINE_TOO_LONG if len(raw) > max_bytes else None, **same})
-                    if len(out) >= CHUNK_ROWS:
-                        yield pa.RecordBatch.from_pylist(out, schema)
-                        out = []
-        # Line 0 is the archive's own status row. It comes last, when all lines were handed on for parsing.
-        out.append({"line_no": 0, "error": error, "bad_utf8": False, "started_at": started,
-                    "elapsed_s": time.perf_counter() - clock, **same})
-        yield pa.RecordBatch.from_pylist(out, schema)
+        for framed in frame(row):
+            if "line_no" in framed:
+                out.append(framed)
+                if len(out) >= CHUNK_ROWS:
+                    yield pa.RecordBatch.from_pylist(out, schema)
+                    out = []
+            else:
+                out.append({"line_no": 0, "bad_utf8": False, "started_at": started,
+                            "elapsed_s": time.perf_counter() - clock, **framed})
+                started, clock = datetime.now(timezone.utc), time.perf_counter()
+        if out:
+            yield pa.RecordBatch.from_pylist(out, schema)
+
+
+def _data_entry_rows(row: dict, max_bytes: int, carry: Sequence[str]) -> Iterator[dict]:
+    data, _, chosen, error = scan_file(row)
+    same = {"path": row["path"], "entry": chosen.filename if chosen else None, **_carried(row, carry)}
+    if chosen is not None:
+        with data() as f:
+            for line in numbered_lines(f, max_bytes):
+                yield line | same
+    yield {"error": error, **same}
 
 
 def _carry_fields(df: DataFrame, carry: Sequence[str]) -> list[T.StructField]:
     return [df.schema[c] for c in carry]
 
 
-def _archives(files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def archive_columns(files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return files.select("path", *[c for c in files.columns if c in ("content", "location")], *carry)
 
 
@@ -224,12 +246,12 @@ def scan_archives(files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per file: ``path, entry, entry_bytes, error`` plus ``carry`` columns."""
     carry = list(carry)
     schema = T.StructType(SCAN_FIELDS + _carry_fields(files, carry))
-    return _archives(files, carry).mapInPandas(lambda it: _scan_batches(it, carry), schema)
+    return archive_columns(files, carry).mapInPandas(lambda it: _scan_batches(it, carry), schema)
 
 
 def list_entries(files: DataFrame) -> DataFrame:
     """Every entry of every readable archive, in stored order, the chosen one marked."""
-    return _archives(files).mapInPandas(_entry_batches, T.StructType(ENTRY_FIELDS))
+    return archive_columns(files).mapInPandas(_entry_batches, T.StructType(ENTRY_FIELDS))
 
 
 def frame_archives(files: DataFrame, max_bytes: int = 256, carry: Sequence[str] = ()) -> DataFrame:
@@ -245,7 +267,8 @@ def frame_archives(files: DataFrame, max_bytes: int = 256, carry: Sequence[str]
     carry = list(carry)
     schema = T.StructType(FRAME_FIELDS + _carry_fields(files, carry))
     arrow = to_arrow_schema(schema)
-    return _archives(files, carry).mapInArrow(lambda it: _frame_batches(it, max_bytes, carry, arrow), schema)
+    return archive_columns(files, carry).mapInArrow(
+        lambda it: framed_batches(it, lambda row: _data_entry_rows(row, max_bytes, carry), arrow), schema)
 
 
 def status_rows(framed: DataFrame) -> DataFrame:
