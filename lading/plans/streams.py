@@ -101,9 +101,9 @@ _ACTIVITY_SCHEMA = T.StructType([
     T.StructField("line_no", T.LongType())])
 
 
-def _held_ids(spark: SparkSession, data_dir: str, job_dir: str) -> DataFrame:
-    """The ids of the current activities as a stream that delivers them all at once."""
-    held = S.read_table(spark, data_dir, "activities_current").select("ACT_ID")
+def _held(spark: SparkSession, data_dir: str, job_dir: str, columns: Sequence[str] = ("ACT_ID",)) -> DataFrame:
+    """The current activities, by default their ids, as a stream that delivers them all at once."""
+    held = S.read_table(spark, data_dir, "activities_current").select(*columns)
     held.write.mode("overwrite").parquet(f"{job_dir}/held")
     return spark.readStream.schema(held.schema).parquet(f"{job_dir}/held")
 
@@ -148,12 +148,33 @@ def stream_import_feed_lines(spark: SparkSession, data_dir: str, chunks: int = D
     Bad lines go to the job's ``rejects`` table with their reason.
     """
     job, handler = _feed_job(spark, data_dir, "stream-feed-import",
-                             lambda d: jobs.FeedStream(d, _held_ids(spark, data_dir, d)),
+                             lambda d: jobs.FeedStream(d, _held(spark, data_dir, d)),
                              ["landed_at", "file_name"], chunks, job_dir)
     job.run_with_restart(spark, stop_after_batch)
     return _emitted(spark, handler.rows, _ACTIVITY_SCHEMA, ACTIVITY_COLUMNS)
 
 
+_TRACE_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
+    T.StructField("ACT_ID", T.LongType()), T.StructField("held_file", T.StringType()),
+    T.StructField("held_line_no", T.LongType()), T.StructField("same_name", T.BooleanType()),
+    T.StructField("same_start", T.BooleanType())])
+
+
+def stream_trace_duplicates(spark: SparkSession, data_dir: str, chunks: int = DEFAULT_CHUNKS,
+                            stop_after_batch: int | None = None, job_dir: str | None = None) -> DataFrame:
+    """Each duplicate feed line as it arrives, with the row that holds its id.
+
+    ``same_name`` and ``same_start`` tell whether dropping the line loses anything.
+    The held file and line are null where a current activity holds the id.
+    """
+    job, handler = _feed_job(spark, data_dir, "duplicate-trace",
+                             lambda d: jobs.DuplicateTrace(d, _held(spark, data_dir, d, ACTIVITY_COLUMNS)),
+                             FEED_ORDER, chunks, job_dir)
+    job.run_with_restart(spark, stop_after_batch)
+    return _emitted(spark, handler.rows, _TRACE_SCHEMA, _TRACE_SCHEMA.names)
+
+
 def stream_bloom_dedup(spark: SparkSession, data_dir: str, chunks: int = DEFAULT_CHUNKS,
                        stop_after_batch: int | None = None, job_dir: str | None = None) -> DataFrame:
     """Lossy stream dedup whose state is the stored filter ``id``, saved after every batch."""
@@ -251,7 +272,7 @@ def stream_import_commands(spark: SparkSession, data_dir: str, chunks: int = DEF
     job.run_with_restart(spark, stop_after_batch)
     if not path_exists(spark, handler.found):
         return spark.createDataFrame([], _ACTIVITY_SCHEMA).select(*ACTIVITY_COLUMNS)
-    new = jobs.NewActivities(job_dir, _held_ids(spark, data_dir, job_dir))
+    new = jobs.NewActivities(job_dir, _held(spark, data_dir, job_dir))
     StreamJob(handler.found, FOUND, new, f"{job_dir}/checkpoint-rows", FOUND_FILES).run_with_restart(
         spark, stop_after_batch)
     return _emitted(spark, new.rows, _ACTIVITY_SCHEMA, ACTIVITY_COLUMNS)

@@ -31,7 +31,7 @@ from lading.plans.feed import ORDER, FeedImport, to_activities
 from lading.session import stored
 from lading.sinks import messages as M
 from lading.sinks.tables import batch_rows, earlier_batches, has_batch, write_batch_partition
-from lading.streaming.keyed_state import first_ever
+from lading.streaming.keyed_state import first_ever, held_rows
 
 RECORD = ["name", "time_of_start"]
 
@@ -82,6 +82,45 @@ class FeedStream:
         write_batch_partition(to_activities(batch.where(~bad), self.extra), self.rows, batch_id)
 
 
+class DuplicateTrace:
+    """For each duplicate line of the feed, the row that already holds its id.
+
+    ``held`` is a stream of the target's activities, which hold their ids before
+    any line. The state store keeps the first row of each id and the position of
+    each valid line, so a line that is read again is not reported again. Every
+    line thus enters the state under two keys, its id and its position. A
+    micro-batch gets back the holders of its own ids and joins its new lines with them.
+    """
+
+    LINE = ["file_name", "line_no"]
+
+    def __init__(self, job_dir: str, held: DataFrame):
+        self.rows = f"{job_dir}/rows"
+        self.held = held
+
+    def keyed(self, feed: DataFrame) -> DataFrame:
+        lines = FeedImport(feed, None).valid.select(F.col("id").cast("bigint").alias("id"), *ORDER, *RECORD, F.lit(True).alias("fed"))
+        held = self.held.select(F.col("ACT_ID").alias("id"), F.col("USER_NAME").alias("name"),
+                                F.col("START_TIME").alias("time_of_start"), F.lit(False).alias("fed"))
+        both = lines.unionByName(held, allowMissingColumns=True)
+        position = F.struct(*self.LINE)
+        keys = F.when(F.col("fed"), F.array(F.lit(None).cast("struct<file_name:string,line_no:bigint>"), position)).otherwise(
+            F.array(F.lit(None).cast("struct<file_name:string,line_no:bigint>")))
+        return held_rows(both.withColumn("position", F.explode(keys)), ["id", "position"], ["fed", *ORDER], RECORD)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        lines = batch.where("position is not null and is_new").select("id", *self.LINE, *RECORD)
+        holders = batch.where("position is null").select(
+            "id", F.col("file_name").alias("held_file"), F.col("line_no").alias("held_line_no"),
+            F.col("name").alias("held_name"), F.col("time_of_start").alias("held_start"))
+        itself = F.col("held_file").eqNullSafe(F.col("file_name")) & F.col("held_line_no").eqNullSafe(F.col("line_no"))
+        found = lines.join(holders, "id").where(~itself).select(
+            *self.LINE, F.col("id").alias("ACT_ID"), "held_file", "held_line_no",
+            F.col("name").eqNullSafe(F.col("held_name")).alias("same_name"),
+            F.col("time_of_start").eqNullSafe(F.col("held_start")).alias("same_start"))
+        write_batch_partition(found, self.rows, batch_id)
+
+
 class DigestStream:
     """Streaming expression dedup: a document whose exact text was seen is not emitted."""
 

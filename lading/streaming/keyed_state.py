@@ -31,13 +31,20 @@ def use_state_store(spark: SparkSession) -> None:
         spark.conf.set(name, value)
 
 
-def first_ever(stream: DataFrame, keys: Sequence[str], order: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """Each key's first row, in the micro-batch that brings it: ``keys``, ``order`` and ``keep``.
+def held_rows(stream: DataFrame, keys: Sequence[str], order: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The first row ever of each key that a micro-batch brings: ``keys``, ``order``, ``keep`` and ``is_new``.
 
-    A row of an earlier micro-batch comes first whatever its ``order``, which
-    ranks the rows of one micro-batch. To be run in update mode.
+    ``is_new`` tells whether this micro-batch brought that row. A row of an earlier
+    micro-batch comes first whatever its ``order``, which ranks the rows of one
+    micro-batch. To be run in update mode.
     """
     now = F.current_timestamp()
     first = stream.withColumn("arrived", now).groupBy(*keys).agg(
         F.min(F.struct("arrived", *order, *keep)).alias("first"))
-    return first.where(F.col("first.arrived") == now).select(*keys, *[F.col("first")[c].alias(c) for c in (*order, *keep)])
+    return first.select(*keys, *[F.col("first")[c].alias(c) for c in (*order, *keep)],
+                        (F.col("first.arrived") == now).alias("is_new"))
+
+
+def first_ever(stream: DataFrame, keys: Sequence[str], order: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Each key's first row (see ``held_rows``), only in the micro-batch that brings it."""
+    return held_rows(stream, keys, order, keep).where("is_new").drop("is_new")

@@ -33,7 +33,7 @@ class StopRequested(RuntimeError):
 
 
 def run_available(stream: DataFrame, handler: Handler, checkpoint: str,
-                  stop_after_batch: int | None = None) -> bool:
+                  stop_after_batch: int | None = None, output_mode: str = "update") -> bool:
     """Run ``handler`` on every micro-batch of ``stream`` until its input is consumed.
 
     With ``stop_after_batch`` the run stops right after the handler of that
@@ -54,7 +54,7 @@ def run_available(stream: DataFrame, handler: Handler, checkpoint: str,
             raise StopRequested(f"stop requested after batch {batch_id}")
 
     use_state_store(stream.sparkSession)
-    query = (stream.writeStream.foreachBatch(each).outputMode("update")
+    query = (stream.writeStream.foreachBatch(each).outputMode(output_mode)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())

@@ -16,9 +16,9 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from compare import rows
+from compare import assert_same, duck, rows
 from conftest import data_root
-from lading.plans import archives, commands, documents, feed, filters, streams
+from lading.plans import archives, commands, documents, feed, filters, sql, streams
 from lading.streaming import throttle
 
 
@@ -52,6 +52,12 @@ def test_stream_dedup_on_odd_rows(spark):
     _same(streams.stream_dedup(spark, d, chunks=5), feed.dedup_first_query(spark, d))
 
 
+@pytest.mark.parametrize("size, chunks, stop", [("sf0.001", 8, None), ("sf0.001", 3, 1), ("odd", 5, 2)])
+def test_stream_trace_duplicates(spark, size, chunks, stop):
+    d = _dir(size)
+    assert_same(streams.stream_trace_duplicates(spark, d, chunks, stop), duck(d), sql.load("duplicate_trace"))
+
+
 def test_stream_bloom_dedup(spark):
     d = _dir()
     _same(streams.stream_bloom_dedup(spark, d, stop_after_batch=3), filters.dedup_bloom(spark, d))
