@@ -27,27 +27,30 @@ from lading.streaming.micro_batches import run_available
 
 # A name that very many commands carry is spread over this many tasks.
 SPREAD = 8
+# How far a stream's rows may be out of order.
+DISORDER = "10 minutes"
 MESSAGE = [*MESSAGE_KEY, "msg_key", "msg_value", "msg_ts"]
 
 
-def await_files(messages: DataFrame, landings: DataFrame, import_dir: str = IMPORT_DIR, wait: str = "24 hours") -> DataFrame:
+def await_files(messages: DataFrame, landings: DataFrame, import_dir: str = IMPORT_DIR, wait: str = "24 hours",
+                disorder: str = DISORDER) -> DataFrame:
     """The outcome of each message once it is settled, with ``error``, ``path`` and ``ready_at``.
 
     ``messages`` is a stream of command messages and ``landings`` one of files
     (``path, landed_at``). A bad command is settled at once, with its reason; a
     good one when its file is there (``path``), or with the error ``missing_file``
-    when it has waited for longer than ``wait`` of the slower stream's time.
+    when it has waited for longer than ``wait`` of the slower stream's time. Rows may
+    come out of order by less than ``disorder``, which puts that error off as long.
     """
-    checked = validated(messages.dropDuplicates(MESSAGE_KEY))
+    # Every message moves the stream's time on, so the watermark stands before any filter.
+    checked = validated(messages.withWatermark("msg_ts", disorder).dropDuplicates(MESSAGE_KEY))
     rejected = checked.where(F.col("error").isNotNull()).select(
         *MESSAGE, "error", F.lit(None).cast("string").alias("path"), F.lit(None).cast("timestamp").alias("ready_at"))
     # A name with a folder in it never names a landed file.
     wanted = F.when(~F.col("filename").contains("/"), F.concat(F.lit(import_dir), "filename"))
-    # Rows as old as the watermark are taken for late ones, so it stays a second behind.
     commands = checked.where(F.col("error").isNull()).select(
-        *MESSAGE, wanted.alias("wanted"), F.pmod(F.xxhash64(*MESSAGE_KEY), F.lit(SPREAD)).cast("int").alias("part")
-    ).withWatermark("msg_ts", "1 second")
-    files = landings.select("path", "landed_at").withWatermark("landed_at", "1 second").withColumn(
+        *MESSAGE, wanted.alias("wanted"), F.pmod(F.xxhash64(*MESSAGE_KEY), F.lit(SPREAD)).cast("int").alias("part"))
+    files = landings.select("path", "landed_at").withWatermark("landed_at", disorder).withColumn(
         "file_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
     met = commands.join(files, (F.col("wanted") == F.col("path")) & (F.col("part") == F.col("file_part"))
                         & (F.col("landed_at") <= F.col("msg_ts") + F.expr(f"INTERVAL {wait}")), "left_outer")
