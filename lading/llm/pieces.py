@@ -20,6 +20,8 @@ of its own; rows that repeat a key and a text get equal ids.
 
 from __future__ import annotations
 
+import bisect
+import math
 from itertools import chain
 
 import ahocorasick
@@ -35,6 +37,10 @@ from lading.llm.batches import map_slices, texts
 SPACE, LITERAL = "▁", "\ud800"
 #: Text bytes whose lattices are held at once; each takes about a hundred times as much memory.
 LATTICE_BYTES = 1 << 19
+#: Words are worked on together place by place; with fewer of them left than this, one after the other is faster.
+FEW_WORDS = 16
+#: Random numbers made at once for a single word.
+DRAWS = 64
 
 
 class Pieces:
@@ -96,25 +102,55 @@ def lattice(joined: str, starts: np.ndarray, pieces: Pieces):
     first = np.searchsorted(end, np.arange(1, n + 2))
     depth = np.arange(1, n + 1) - starts[np.searchsorted(starts, np.arange(n), side="right") - 1]
     by_depth = np.argsort(depth, kind="stable")
-    bounds = np.searchsorted(depth[by_depth], np.arange(1, depth.max() + 2)) if n else [0]
+    bounds = np.searchsorted(depth[by_depth], np.arange(1, depth.max() + 2)) if n else np.zeros(1, int)
+    del depth
+    # The place where a word starts also ends the word before; paths start there at weight 1.
     total, word_start = np.zeros(n + 1), np.zeros(n + 1, bool)
     word_start[starts] = True
-    cumulative = np.empty(len(end))
-    for low, high in zip(bounds[:-1], bounds[1:]):
+    few = int(np.argmax(np.append(np.diff(bounds), 0) < FEW_WORDS))
+    for low, high in zip(bounds[:few], bounds[1:few + 1]):
         places = by_depth[low:high]
         counts = first[places + 1] - first[places]
         heads = np.cumsum(counts) - counts
         arcs = np.arange(counts.sum()) + np.repeat(first[places] - heads, counts)
-        # The place where a word starts also ends the word before; paths start there at weight 1.
         paths = np.where(word_start[start[arcs]], 0.0, total[start[arcs]]) + weight[arcs]
         most = np.maximum.reduceat(paths, heads)
-        share = np.exp(paths - np.repeat(most, counts))
-        sums = np.add.reduceat(share, heads)
-        total[places + 1] = most + np.log(sums)
+        total[places + 1] = most + np.log(np.add.reduceat(np.exp(paths - np.repeat(most, counts)), heads))
+    filter_singly(np.sort(by_depth[bounds[few]:]), first, start, weight, word_start, total)
+    if n:
+        weight += np.where(word_start[start], 0.0, total[start])
+        weight -= total[end]
+        share = np.exp(weight, out=weight)
         running = np.cumsum(share)
-        running -= np.repeat(running[heads] - share[heads], counts)
-        cumulative[arcs] = running / np.repeat(sums, counts)
-    return start, piece, end + np.minimum(cumulative, 1.0)
+        counts = np.diff(first)
+        running -= np.repeat(running[first[:-1]] - share[first[:-1]], counts)
+        running /= np.repeat(running[first[1:] - 1], counts)
+        np.minimum(running, 1.0, out=running)
+        running += end
+        return start, piece, running
+    return start, piece, np.empty(0)
+
+
+def filter_singly(places: np.ndarray, first, start, weight, word_start, total) -> None:
+    """Sum the weight of all paths to each of ``places``, which are in text order, into ``total``."""
+    sums, exp, log = memoryview(total), math.exp, math.log
+    begin, weights, is_start = memoryview(start), memoryview(weight), memoryview(word_start)
+    for place, low, high in zip(places.tolist(), first[places].tolist(), first[places + 1].tolist()):
+        paths = [weights[arc] if is_start[begin[arc]] else sums[begin[arc]] + weights[arc] for arc in range(low, high)]
+        most = max(paths)
+        sums[place + 1] = most + log(sum([exp(path - most) for path in paths]))
+
+
+def draw_singly(seed: int, counter: int, at: int, word_start: int, start, piece, reach) -> list[int]:
+    """Draw one word's pieces from place ``at`` back to the word's start; draws are numbered from ``counter`` on."""
+    found: list[int] = []
+    while at > word_start:
+        if len(found) % DRAWS == 0:
+            chances = uniform(np.uint64(seed), np.arange(counter + len(found), counter + len(found) + DRAWS)).tolist()
+        arc = bisect.bisect_right(reach, at + chances[len(found) % DRAWS])
+        found.append(piece[arc])
+        at = start[arc]
+    return found
 
 
 def sample_batch(rows: list[str], seeds: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
@@ -133,7 +169,7 @@ def sample_batch(rows: list[str], seeds: np.ndarray, pieces: Pieces) -> tuple[np
     row_seeds = np.repeat(seeds, counts)
     order = np.arange(len(words)) - np.repeat(np.cumsum(counts) - counts, counts)
     live, at, drawn, lengths = np.arange(len(words)), ends[words], [], np.zeros(len(words), np.int64)
-    while len(live):
+    while len(live) >= FEW_WORDS:
         # The first draws of a word and its further ones never share a counter.
         chance = uniform(row_seeds[live], (order[live] << 24) + lengths[live])
         arc = np.searchsorted(reach, at + chance, side="right")
@@ -142,7 +178,14 @@ def sample_batch(rows: list[str], seeds: np.ndarray, pieces: Pieces) -> tuple[np
         at = start[arc]
         going = at > (ends - sizes)[words[live]]
         live, at = live[going], at[going]
+    tails, views = [], [memoryview(a) for a in (start, piece, reach)]
+    for word, place in zip(live.tolist(), at.tolist()):
+        done, begin = int(lengths[word]), int((ends - sizes)[words[word]])
+        tails.append((word, done, draw_singly(row_seeds[word], (int(order[word]) << 24) + done, place, begin, *views)))
+        lengths[word] += len(tails[-1][2])
     last, ids = np.cumsum(lengths) - 1, np.empty(int(lengths.sum()), np.int64)
+    for word, done, found in tails:
+        ids[last[word] - done - len(found) + 1:last[word] - done + 1] = found[::-1]
     for step, (word, found) in enumerate(drawn):
         ids[last[word] - step] = found
     owner = np.repeat(np.repeat(np.arange(len(rows)), counts), lengths)

@@ -40,32 +40,45 @@ def repeat_lengths(words: np.ndarray, shortest: int) -> np.ndarray:
     ranks = np.empty(n + 1, np.int64)
     ranks[order] = first_of_run(words[order])
     ranks[n] = n
-    levels, width = [ranks.copy()], 1
+    width = 1
     tied = tied_positions(ranks, order)
+    del order
     kept = None
     while len(tied):
         if kept is None and 2 * width > shortest:
-            kept = tied  # their first `width` words occur elsewhere, and width <= shortest
+            kept, kept_width = np.sort(tied), width  # their first `width` words occur elsewhere, and width <= shortest
         old = ranks[tied]
         key = old * (n + 1) + ranks[np.minimum(tied + width, n)]
         by_key = np.argsort(key, kind="stable")
         tied, old, key = tied[by_key], old[by_key], key[by_key]
         ranks[tied] = old + first_of_run(key) - first_of_run(old)
-        levels.append(ranks.copy())
         width *= 2
         tied = tied_positions(ranks, tied)
     if kept is None:
         return longest
-    suffixes = kept[np.argsort(ranks[kept])]
-    left, right = suffixes[:-1].copy(), suffixes[1:].copy()
-    common = np.zeros(len(left), np.int64)
-    for level in range(len(levels) - 1, -1, -1):
-        same = levels[level][left] == levels[level][right]
-        step = same * (1 << level)
-        common += step
-        left, right = np.minimum(left + step, n), np.minimum(right + step, n)
-    np.maximum.at(longest, suffixes[:-1], common)
-    np.maximum.at(longest, suffixes[1:], common)
+    # What follows a common prefix has the rest of that prefix in common, so in text order each
+    # prefix goes on where the last one ended: no word is compared more than about twice.
+    before = np.empty_like(kept)
+    by_rank = np.argsort(ranks[kept])
+    before[by_rank[1:]] = kept[by_rank[:-1]]
+    before[by_rank[0]] = -1
+    del ranks, by_rank
+    text, common, last, length = memoryview(words), np.zeros(len(kept), np.int64), -1, 0
+    for place, (here, there) in enumerate(zip(memoryview(kept), memoryview(before))):
+        length -= here - last
+        last = here
+        if length < kept_width:
+            length = 0
+        if there < 0:
+            length = 0
+            continue
+        end = n - max(here, there)
+        while length < end and text[here + length] == text[there + length]:
+            length += 1
+        common[place] = length
+    longest[kept] = common
+    paired = before >= 0
+    np.maximum.at(longest, before[paired], common[paired])
     longest[longest < shortest] = 0
     return longest
 
@@ -83,18 +96,24 @@ def recurring(symbols: np.ndarray, counts: np.ndarray, length: int) -> np.ndarra
         return found
     used = np.zeros(int(symbols.max()) + 1, bool)
     used[symbols] = True
-    codes = (np.cumsum(used) - 1)[symbols]
+    codes = (np.cumsum(used) - 1).astype(np.uint32)[symbols]
     bits = max(1, int(codes.max()).bit_length())
     first = width = max(1, min(length, (63 - len(counts).bit_length()) // bits))
     key = np.repeat(np.arange(len(counts)), counts)
     for shift in range(width):
         key <<= bits
         key[:max(0, n - shift)] |= codes[shift:]
+    del codes
     order = np.argsort(key)
+    key = first_of_run(key[order])
     ranks = np.empty(n, np.int64)
-    ranks[order] = first_of_run(key[order])
-    inside = np.arange(n) + length <= np.repeat(np.cumsum(counts), counts)
+    ranks[order] = key
+    del key
+    inside, ends = np.ones(n, bool), np.cumsum(counts)
+    for rest in range(1, length):
+        inside[ends[counts >= rest] - rest] = False
     tied = order[inside[order]]
+    del order
     own = ranks[tied]
     while width < length and len(tied):
         again = shared(own)
@@ -112,7 +131,7 @@ def first_of_run(values: np.ndarray) -> np.ndarray:
     """For each place in a sorted array the first place with the same value."""
     places = np.arange(len(values))
     places[1:][values[1:] == values[:-1]] = 0
-    return np.maximum.accumulate(places)
+    return np.maximum.accumulate(places, out=places)
 
 
 def tied_positions(ranks: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
@@ -130,8 +149,10 @@ def shared(values: np.ndarray) -> np.ndarray:
 
 def covered(lengths: np.ndarray) -> np.ndarray:
     """Whether each position lies in a passage of the given lengths."""
-    reach = np.maximum.accumulate(np.where(lengths > 0, np.arange(len(lengths)) + lengths, 0))
-    return reach > np.arange(len(lengths))
+    places = np.arange(len(lengths))
+    reach = places + lengths
+    reach[lengths <= 0] = 0
+    return np.maximum.accumulate(reach, out=reach) > places
 
 
 def per_text(values: np.ndarray, starts: np.ndarray, counts: np.ndarray, how: np.ufunc) -> np.ndarray:
