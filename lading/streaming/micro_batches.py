@@ -19,6 +19,7 @@ from collections.abc import Callable
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lading.streaming.keyed_state import use_state_store
 
@@ -44,11 +45,13 @@ def run_available(stream: DataFrame, handler: Handler, checkpoint: str,
     state = {"stopped": False}
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        # A micro-batch may claim a sort order on columns that Spark has replaced, and then cannot be cached.
+        # A projection with a column of its own passes on only an order that its columns have.
+        held = batch.withColumn("_batch_id", F.lit(batch_id)).persist()
         try:
-            handler(batch, batch_id)
+            handler(held.drop("_batch_id"), batch_id)
         finally:
-            batch.unpersist()
+            held.unpersist()
         if stop_after_batch is not None and batch_id >= stop_after_batch and not state["stopped"]:
             state["stopped"] = True
             raise StopRequested(f"stop requested after batch {batch_id}")

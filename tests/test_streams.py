@@ -76,6 +76,13 @@ def test_command_stream_delivers_each_message_once(spark):
     _same(got, commands.unique_messages(events).select(*got.columns))
 
 
+def test_import_commands_when_found_rows_come_in_several_micro_batches(spark, monkeypatch):
+    # The current activities then arrive with the first micro-batch only.
+    monkeypatch.setattr(streams, "FOUND_FILES", 1)
+    d = _dir()
+    _same(streams.stream_import_commands(spark, d, chunks=3), commands.import_announced_files(spark, d))
+
+
 @pytest.mark.parametrize("stop", [None, 1])
 def test_stream_import_commands(spark, stop):
     d = _dir()
