@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lading.session import list_dirs, path_exists
+from lading.session import list_dirs, path_exists, stored
 
 BLOCK_BITS = 32768
 BLOCK_BYTES = BLOCK_BITS // 8
@@ -314,7 +314,9 @@ def first_to_set(rows: DataFrame, key: str, order: Sequence[str], filt: DataFram
     filter plus the bits of every earlier row; a row is therefore kept
     exactly when it is the earliest row touching some bit the start filter
     lacks. That is a ``min`` per (block, bit), combined map-side, and a
-    semi-join back: no loop and no ordered pass.
+    semi-join back: no loop and no ordered pass. The rows are sorted and numbered
+    first, so the ``min`` is one of numbers, which needs no sort: a task holds
+    one number per bit of the filter at most, however many rows it reads.
 
     Returns ``(kept rows, updated filter)``.
     """
@@ -323,17 +325,16 @@ def first_to_set(rows: DataFrame, key: str, order: Sequence[str], filt: DataFram
         params = default or size_for()
         filt = None
     num_blocks, num_hashes = params
-    o = F.struct(*[F.col(c) for c in order])
-    keyed = rows.where(F.col(key).isNotNull()).select(o.alias("_o"), F.col(key))
-    bits = touched_bits(keyed, key, num_blocks, num_hashes)
-    first = bits.groupBy("block", "pos").agg(F.min("_o").alias("_o"))
+    # Stored, the rows keep their numbers whenever they are read.
+    keyed = stored(rows.where(F.col(key).isNotNull()).orderBy(*order).withColumn("_n", F.monotonically_increasing_id()),
+                   "numbered-rows")
+    bits = touched_bits(keyed.select("_n", key), key, num_blocks, num_hashes)
+    first = bits.groupBy("block", "pos").agg(F.min("_n").alias("_n"))
     if filt is not None:
         side = _blocks_side(filt, num_blocks)
         first = (first.join(side, "block", "left")
                  .where(~bit_is_set(F.col("bits"), F.col("pos"))).drop("bits"))
-    winners = first.select(F.col("_o").alias("_w")).distinct()
-    kept = (rows.select("*", o.alias("_w"))
-            .join(winners, "_w", "left_semi").drop("_w"))
+    kept = keyed.join(first.select("_n").distinct(), "_n", "left_semi").select(*rows.columns)
     new_blocks = _shape(_blocks_from_bits(bits), "_new", num_blocks, num_hashes)
     name = "id"
     if filt is not None:
