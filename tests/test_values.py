@@ -50,6 +50,14 @@ def test_source_zone(spark, scratch_dir):
         (i, "ann", utc) for i, utc in enumerate(TIMES.values()) if utc]
 
 
+def test_times_are_parsed_and_converted_once(spark, scratch_dir, capsys):
+    d = _tables(spark, scratch_dir, [], [("f", NOON, ["1,Ann,1-2-24 3:4:5,x"])])
+    feed.parse_with_source_zone(spark, d).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("make_timestamp") == 1
+    assert plan.count("convert_timezone(America/New_York, UTC") <= 2  # the time, and its way back
+
+
 def test_first_source_wins(spark, scratch_dir):
     line = "{},{},1-2-24 3:4:5,x".format
     d = _tables(spark, scratch_dir,
