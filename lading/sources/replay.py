@@ -8,6 +8,9 @@ source takes files oldest first. Rows with equal ``chunk_by`` values share a
 slice, so choosing ``chunk_by = (landed_at, file_name)`` never splits a
 file across micro-batches.
 
+A file consists of many small row groups, so a micro-batch of few files is
+still read by as many tasks as there are cores.
+
 Only the write is a Spark job; the driver touches file metadata (one call
 per slice), never rows.
 """
@@ -20,6 +23,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# Bytes of a row group, the least that one task can read: what Spark takes opening a file to cost.
+ROW_GROUP = 4 << 20
+
 
 def _data_files(spark: SparkSession, folder: str):
     jvm = spark.sparkContext._jvm
@@ -41,7 +47,7 @@ def write_replay(df: DataFrame, folder: str, order: Sequence[str], chunk_by: Seq
     spark = df.sparkSession
     before = {p.getName() for p in _data_files(spark, folder)[1]} if _exists(spark, folder) else set()
     (df.repartitionByRange(chunks, *chunk_by).sortWithinPartitions(*order)
-     .write.mode("append").parquet(folder))
+     .write.mode("append").option("parquet.block.size", ROW_GROUP).parquet(folder))
     fs, files = _data_files(spark, folder)
     new = [p for p in files if p.getName() not in before]
     base = start_ms if start_ms is not None else int(time.time() * 1000)

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from compare import assert_same, duck, rows
 from conftest import data_root
 from lading.plans import archives, commands, documents, feed, filters, sql, streams
+from lading.sources.replay import write_replay
 from lading.streaming import throttle
 
 
@@ -35,6 +36,13 @@ def _same(got, want):
     assert g == w, f"missing {list(w - g)[:3]}, extra {list(g - w)[:3]}"
 
 
+def test_replayed_file_is_read_by_several_tasks(spark, scratch_dir):
+    rows = spark.range(300_000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    write_replay(rows, f"{scratch_dir}/replay", ["id"], chunks=1)
+    counted = spark.read.parquet(f"{scratch_dir}/replay").groupBy(F.spark_partition_id()).count()
+    assert counted.count() > 1 and counted.agg(F.sum("count")).first()[0] == 300_000
+
+
 @pytest.mark.parametrize("stop", [None, 2])
 def test_stream_dedup(spark, stop):
     d = _dir()
