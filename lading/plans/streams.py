@@ -6,7 +6,7 @@ A live deployment points these handlers at the import directory
 table as a stream of ordered files (``lading.sources.replay``), so the same
 micro-batch code runs over the whole table, and returns what the job wrote.
 
-Every job keeps its keys in the stream's state store and writes tables
+Every job keeps its keys in the stream's state store or in a table of its own, and writes tables
 partitioned by ``batch_id`` under one job folder beside the stream's
 checkpoint, so a stopped job resumes from its recorded progress (``stop_after_batch`` stops one right after a batch
 was written and before its progress was recorded, as a crash there would).
@@ -132,7 +132,7 @@ def stream_dedup(spark: SparkSession, data_dir: str, chunks: int = DEFAULT_CHUNK
                  stop_after_batch: int | None = None, job_dir: str | None = None) -> DataFrame:
     """Each valid feed id emitted once over the life of the stream, earliest line first.
 
-    Micro-batches may split a file; the ids seen so far are in the state store.
+    Micro-batches may split a file; the ids seen so far are kept as bitmaps beside the rows.
     """
     job, handler = _feed_job(spark, data_dir, "stream-dedup",
                              lambda d: jobs.FeedStream(d, keep_origin=True),
@@ -148,7 +148,7 @@ def stream_import_feed_lines(spark: SparkSession, data_dir: str, chunks: int = D
     Bad lines go to the job's ``rejects`` table with their reason.
     """
     job, handler = _feed_job(spark, data_dir, "stream-feed-import",
-                             lambda d: jobs.FeedStream(d, _held(spark, data_dir, d)),
+                             lambda d: jobs.FeedStream(d, S.read_table(spark, data_dir, "activities_current")),
                              ["landed_at", "file_name"], chunks, job_dir)
     job.run_with_restart(spark, stop_after_batch)
     return _emitted(spark, handler.rows, _ACTIVITY_SCHEMA, ACTIVITY_COLUMNS)

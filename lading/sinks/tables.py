@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lading.operators.id_set import drop_held
 from lading.session import list_dirs, path_exists
 
 
@@ -26,14 +27,19 @@ def _new_rows(rows: DataFrame, existing: DataFrame | None, key: str) -> DataFram
     return rows.join(existing.select(key), key, "left_anti")
 
 
-def keyed_append(spark: SparkSession, rows: DataFrame, target: str, key: str = "ACT_ID") -> int:
+def keyed_append(spark: SparkSession, rows: DataFrame, target: str, key: str = "ACT_ID",
+                 held: DataFrame | None = None) -> int:
     """Append to the Parquet table ``target`` the rows whose ``key`` it lacks.
 
     ``rows`` must already be unique on ``key``. Returns the number of rows
-    appended, measured while writing (no second pass).
+    appended, measured while writing (no second pass). A caller that appends
+    often can keep the target's integer keys as a set (see
+    ``lading.operators.id_set``) and pass it as ``held``, so that the target is not read.
     """
-    existing = spark.read.parquet(target) if path_exists(spark, target) else None
-    new = _new_rows(rows, existing, key)
+    if held is not None:
+        new = drop_held(rows, key, held)
+    else:
+        new = _new_rows(rows, spark.read.parquet(target) if path_exists(spark, target) else None, key)
     obs = Observation("keyed_append")
     new.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(target)
     return int(obs.get["rows"])

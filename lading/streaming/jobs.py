@@ -1,9 +1,10 @@
 """Streaming forms of the imports and deduplications, as micro-batch handlers.
 
-What a job must remember about keys is in Spark's state store: its method
+What most jobs must remember about keys is in Spark's state store: their method
 ``keyed`` turns the source stream into one that holds each new key once (see
-``lading.streaming.keyed_state``). A micro-batch therefore works on its own rows
-only, however long the stream has run, and state never expires.
+``lading.streaming.keyed_state``). The feed import, whose keys are 32-bit ids,
+keeps them as bitmaps instead. A micro-batch therefore does not read the rows of
+earlier ones, however long the stream has run, and state never expires.
 
 The handler itself writes what the job emits into tables partitioned by
 ``batch_id`` under one job folder, beside the stream's checkpoint:
@@ -25,12 +26,13 @@ from pyspark.sql import functions as F
 from lading.functions import commands as C
 from lading.functions import records as R
 from lading.operators import bloom
-from lading.operators.dedup import text_digest
+from lading.operators.dedup import first_per_key, text_digest
+from lading.operators.id_set import drop_held, id_set
 from lading.plans.commands import MESSAGE_KEY, CommandImport, landed_commands
 from lading.plans.feed import ORDER, FeedImport, to_activities
 from lading.session import stored
 from lading.sinks import messages as M
-from lading.sinks.tables import batch_rows, earlier_batches, has_batch, write_batch_partition
+from lading.sinks.tables import batch_rows, earlier_batches, has_batch, keyed_append_batch, write_batch_partition
 from lading.streaming.keyed_state import first_ever, held_rows
 
 RECORD = ["name", "time_of_start"]
@@ -51,35 +53,46 @@ def with_held(rows: DataFrame, held: DataFrame | None) -> DataFrame:
 class FeedStream:
     """Streaming feed import: one row per id over the life of the stream.
 
-    ``held`` is a stream of the target's ``ACT_ID`` (None for plain dedup). With
+    ``held`` is the target's table with ``ACT_ID`` (None for plain dedup). With
     ``keep_origin`` the emitted rows also carry ``file_name`` and ``line_no``
-    of their line. A rejected line is kept by its position, so that copies of
-    it are set aside once.
+    of their line. The ids seen so far are a set of bitmaps (see
+    ``lading.operators.id_set``): partition ``N`` of ``ids`` is the set after
+    micro-batch ``N``, so a replayed one starts from the same set. A rejected
+    line is set aside once, however often it is read.
     """
 
     def __init__(self, job_dir: str, held: DataFrame | None = None, keep_origin: bool = False,
                  source_tz: str = "UTC", max_bytes: int = R.MAX_LINE_BYTES):
         self.rows = f"{job_dir}/rows"
         self.rejects = f"{job_dir}/rejects"
+        self.ids = f"{job_dir}/ids"
         self.held = held
         self.extra = ["file_name", "line_no"] if keep_origin else []
         self.source_tz = source_tz
         self.max_bytes = max_bytes
 
     def keyed(self, feed: DataFrame) -> DataFrame:
-        bad = F.col("error").isNotNull()
-        lines = FeedImport(feed, None, self.source_tz, self.max_bytes).parsed.select(
-            F.col("id").cast("bigint").alias("id"), F.when(bad, F.col("file_name")).alias("bad_file"),
-            F.when(bad, F.col("line_no")).alias("bad_line"), *ORDER, *RECORD, "error",
-            F.when(bad, F.col("line")).alias("line"))
-        first = first_ever(with_held(lines, self.held), ["id", "bad_file", "bad_line"], ["fed", *ORDER],
-                           [*RECORD, "error", "line"])
-        return first.where("fed")
+        """The parsed lines; only a rejected one keeps its text."""
+        return FeedImport(feed, None, self.source_tz, self.max_bytes).parsed.select(
+            F.col("id").cast("bigint").alias("id"), *ORDER, *RECORD, "error",
+            F.when(F.col("error").isNotNull(), F.col("line")).alias("line"))
+
+    def seen_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The set of ids that the target or an earlier micro-batch holds."""
+        empty = spark.createDataFrame([], "bucket bigint, bits binary")
+        if batch_id > 0:
+            return batch_rows(spark, self.ids, batch_id - 1, empty)
+        return empty if self.held is None else stored(id_set(self.held, "ACT_ID"), "held-ids")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         bad = F.col("error").isNotNull()
-        write_batch_partition(batch.where(bad).select("file_name", "line_no", "line", "error"), self.rejects, batch_id)
-        write_batch_partition(to_activities(batch.where(~bad), self.extra), self.rows, batch_id)
+        rejects = batch.where(bad).select("file_name", "line_no", "line", "error").dropDuplicates(["file_name", "line_no"])
+        keyed_append_batch(spark, rejects, self.rejects, batch_id, ["file_name", "line_no"])
+        valid, seen = batch.where(~bad), self.seen_before(spark, batch_id)
+        new = drop_held(first_per_key(valid, ["id"], ORDER, RECORD), "id", seen)
+        write_batch_partition(to_activities(new, self.extra), self.rows, batch_id)
+        write_batch_partition(id_set(valid, "id", seen), self.ids, batch_id)
 
 
 class DuplicateTrace:
