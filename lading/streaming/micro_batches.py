@@ -21,7 +21,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lading.streaming.keyed_state import use_state_store
+from lading.streaming.keyed_state import PARTITIONS, settings, state_partitions, use_state_store
 
 Handler = Callable[[DataFrame, int], None]
 
@@ -43,24 +43,29 @@ def run_available(stream: DataFrame, handler: Handler, checkpoint: str,
     the run was stopped on request.
     """
     state = {"stopped": False}
+    spark = stream.sparkSession
+    own = {PARTITIONS: spark.conf.get(PARTITIONS)}
 
     def each(batch: DataFrame, batch_id: int) -> None:
         # A micro-batch may claim a sort order on columns that Spark has replaced, and then cannot be cached.
         # A projection with a column of its own passes on only an order that its columns have.
         held = batch.withColumn("_batch_id", F.lit(batch_id)).persist()
         try:
-            handler(held.drop("_batch_id"), batch_id)
+            # Only the state has few partitions; what the handler runs is dealt out as in the caller's session.
+            with settings(batch.sparkSession, own):
+                handler(held.drop("_batch_id"), batch_id)
         finally:
             held.unpersist()
         if stop_after_batch is not None and batch_id >= stop_after_batch and not state["stopped"]:
             state["stopped"] = True
             raise StopRequested(f"stop requested after batch {batch_id}")
 
-    use_state_store(stream.sparkSession)
-    query = (stream.writeStream.foreachBatch(each).outputMode(output_mode)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
+    use_state_store(spark)
+    with settings(spark, {PARTITIONS: str(state_partitions(spark))}):
+        query = (stream.writeStream.foreachBatch(each).outputMode(output_mode)
+                 .option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True)
+                 .start())
     try:
         query.awaitTermination()
     except StreamingQueryException as e:

@@ -19,8 +19,10 @@ from pyspark.sql import types as T
 from compare import assert_same, duck, rows
 from conftest import data_root
 from lading.plans import archives, commands, documents, feed, filters, sql, streams
-from lading.sources.replay import write_replay
+from lading.sources.replay import file_stream, write_replay
 from lading.streaming import throttle
+from lading.streaming.keyed_state import settings
+from lading.streaming.micro_batches import run_available
 
 
 def _dir(size: str = "sf0.001") -> str:
@@ -43,6 +45,19 @@ def test_replayed_file_is_read_by_several_tasks(spark, scratch_dir):
     assert counted.count() > 1 and counted.agg(F.sum("count")).first()[0] == 300_000
 
 
+def test_state_has_no_more_partitions_than_cores(spark, scratch_dir):
+    write_replay(spark.range(100), f"{scratch_dir}/ids", ["id"], chunks=2)
+    seen, before = [], spark.conf.get("spark.sql.shuffle.partitions")
+    with settings(spark, {"spark.sql.shuffle.partitions": "40"}):
+        stream = file_stream(spark, f"{scratch_dir}/ids", spark.range(0).schema).dropDuplicates(["id"])
+        assert run_available(stream, lambda batch, _: seen.append(
+            (batch.count(), batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))), f"{scratch_dir}/checkpoint")
+    assert sum(n for n, _ in seen) == 100 and {p for _, p in seen} == {"40"}
+    parts = [d for d in os.listdir(f"{scratch_dir}/checkpoint/state/0") if d.isdigit()]
+    assert len(parts) == spark.sparkContext.defaultParallelism < 40
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 @pytest.mark.parametrize("stop", [None, 2])
 def test_stream_dedup(spark, stop):
     d = _dir()
