@@ -101,9 +101,9 @@ _ACTIVITY_SCHEMA = T.StructType([
     T.StructField("line_no", T.LongType())])
 
 
-def _held(spark: SparkSession, data_dir: str, job_dir: str, columns: Sequence[str] = ("ACT_ID",)) -> DataFrame:
-    """The current activities, by default their ids, as a stream that delivers them all at once."""
-    held = S.read_table(spark, data_dir, "activities_current").select(*columns)
+def _held(spark: SparkSession, data_dir: str, job_dir: str) -> DataFrame:
+    """The ids of the current activities as a stream that delivers them all at once."""
+    held = S.read_table(spark, data_dir, "activities_current").select("ACT_ID")
     held.write.mode("overwrite").parquet(f"{job_dir}/held")
     return spark.readStream.schema(held.schema).parquet(f"{job_dir}/held")
 
@@ -169,7 +169,7 @@ def stream_trace_duplicates(spark: SparkSession, data_dir: str, chunks: int = DE
     The held file and line are null where a current activity holds the id.
     """
     job, handler = _feed_job(spark, data_dir, "duplicate-trace",
-                             lambda d: jobs.DuplicateTrace(d, _held(spark, data_dir, d, ACTIVITY_COLUMNS)),
+                             lambda d: jobs.DuplicateTrace(d, S.read_table(spark, data_dir, "activities_current")),
                              FEED_ORDER, chunks, job_dir)
     job.run_with_restart(spark, stop_after_batch)
     return _emitted(spark, handler.rows, _TRACE_SCHEMA, _TRACE_SCHEMA.names)

@@ -4,7 +4,8 @@ What most jobs must remember about keys is in Spark's state store: their method
 ``keyed`` turns the source stream into one that holds each new key once (see
 ``lading.streaming.keyed_state``). The feed import, whose keys are 32-bit ids,
 keeps them as bitmaps instead. A micro-batch therefore does not read the rows of
-earlier ones, however long the stream has run, and state never expires.
+earlier ones, however long the stream has run, and state never expires. Only
+the trace of duplicates, which tells of earlier rows, reads each id's first one.
 
 The handler itself writes what the job emits into tables partitioned by
 ``batch_id`` under one job folder, beside the stream's checkpoint:
@@ -33,7 +34,7 @@ from lading.plans.feed import ORDER, FeedImport, to_activities
 from lading.session import stored
 from lading.sinks import messages as M
 from lading.sinks.tables import batch_rows, earlier_batches, has_batch, keyed_append_batch, write_batch_partition
-from lading.streaming.keyed_state import first_ever, held_rows
+from lading.streaming.keyed_state import first_ever, settings
 
 RECORD = ["name", "time_of_start"]
 
@@ -98,40 +99,61 @@ class FeedStream:
 class DuplicateTrace:
     """For each duplicate line of the feed, the row that already holds its id.
 
-    ``held`` is a stream of the target's activities, which hold their ids before
-    any line. The state store keeps the first row of each id and the position of
-    each valid line, so a line that is read again is not reported again. Every
-    line thus enters the state under two keys, its id and its position. A
-    micro-batch gets back the holders of its own ids and joins its new lines with them.
+    ``held`` has the target's activities, which hold their ids before any line.
+    Partition ``N`` of ``holders`` has the holder of each id that micro-batch
+    ``N`` brought, and ``is_new`` where the micro-batch brought that too; partition -1 has
+    the target's. Each micro-batch joins its ids, once each, with the earlier holders.
+    Partition ``N`` of ``lines`` is the set of the lines read until then, so a
+    line that is read again is not reported again.
     """
 
     LINE = ["file_name", "line_no"]
 
     def __init__(self, job_dir: str, held: DataFrame):
         self.rows = f"{job_dir}/rows"
+        self.holders = f"{job_dir}/holders"
+        self.lines = f"{job_dir}/lines"
         self.held = held
 
     def keyed(self, feed: DataFrame) -> DataFrame:
-        lines = FeedImport(feed, None).valid.select(F.col("id").cast("bigint").alias("id"), *ORDER, *RECORD, F.lit(True).alias("fed"))
-        held = self.held.select(F.col("ACT_ID").alias("id"), F.col("USER_NAME").alias("name"),
-                                F.col("START_TIME").alias("time_of_start"), F.lit(False).alias("fed"))
-        both = lines.unionByName(held, allowMissingColumns=True)
-        position = F.struct(*self.LINE)
-        keys = F.when(F.col("fed"), F.array(F.lit(None).cast("struct<file_name:string,line_no:bigint>"), position)).otherwise(
-            F.array(F.lit(None).cast("struct<file_name:string,line_no:bigint>")))
-        return held_rows(both.withColumn("position", F.explode(keys)), ["id", "position"], ["fed", *ORDER], RECORD)
+        return FeedImport(feed, None).valid.select(F.col("id").cast("bigint").alias("id"), *ORDER, *RECORD)
+
+    def store_target(self, like: DataFrame) -> None:
+        """Let the target's activities hold their ids, with no file or line."""
+        held = first_per_key(self.held.select(F.col("ACT_ID").alias("id"), F.col("USER_NAME").alias("name"),
+                                              F.col("START_TIME").alias("time_of_start")), ["id"], RECORD)
+        no_line = [F.lit(None).cast(like.schema[c].dataType).alias(c) for c in self.LINE]
+        write_batch_partition(held.select("id", *no_line, *RECORD, F.lit(True).alias("is_new")), self.holders, -1)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        lines = batch.where("position is not null and is_new").select("id", *self.LINE, *RECORD)
-        holders = batch.where("position is null").select(
+        # A stream's session does not adapt plans. The joins here must, as one id may be on very many lines.
+        with settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            self.trace(batch, batch_id)
+
+    def trace(self, batch: DataFrame, batch_id: int) -> None:
+        spark, holder = batch.sparkSession, [*self.LINE, *RECORD]
+        if batch_id == 0:
+            self.store_target(batch)
+        read = batch_rows(spark, self.lines, batch_id - 1, spark.createDataFrame([], "file_name string, bucket bigint, bits binary"))
+        lines = drop_held(batch, "line_no", read, ["file_name"])
+        first = first_per_key(lines, ["id"], ORDER, RECORD).select("id", F.struct(*holder).alias("first"))
+        earlier = earlier_batches(spark, self.holders, batch_id)
+        if earlier is None:
+            found = first.withColumn("earlier", F.lit(None).cast(first.schema["first"].dataType))
+        else:
+            found = first.join(earlier.where("is_new").select("id", F.struct(*holder).alias("earlier")), "id", "left")
+        write_batch_partition(found.select("id", F.coalesce("earlier", "first").alias("holder"), F.col("earlier").isNull().alias("is_new"))
+                              .select("id", "holder.*", "is_new"), self.holders, batch_id)
+        holders = batch_rows(spark, self.holders, batch_id, found.select("id", "first.*", F.lit(True).alias("is_new"))).select(
             "id", F.col("file_name").alias("held_file"), F.col("line_no").alias("held_line_no"),
             F.col("name").alias("held_name"), F.col("time_of_start").alias("held_start"))
         itself = F.col("held_file").eqNullSafe(F.col("file_name")) & F.col("held_line_no").eqNullSafe(F.col("line_no"))
-        found = lines.join(holders, "id").where(~itself).select(
+        traced = lines.join(holders, "id").where(~itself).select(
             *self.LINE, F.col("id").alias("ACT_ID"), "held_file", "held_line_no",
             F.col("name").eqNullSafe(F.col("held_name")).alias("same_name"),
             F.col("time_of_start").eqNullSafe(F.col("held_start")).alias("same_start"))
-        write_batch_partition(found, self.rows, batch_id)
+        write_batch_partition(traced.dropDuplicates(self.LINE), self.rows, batch_id)
+        write_batch_partition(id_set(batch, "line_no", read, ["file_name"]), self.lines, batch_id)
 
 
 class DigestStream:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import time
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,7 +21,8 @@ from compare import assert_same, duck, rows
 from conftest import data_root
 from lading.plans import archives, commands, documents, feed, filters, sql, streams
 from lading.sources.replay import file_stream, write_replay
-from lading.streaming import throttle
+from lading.sources.tables import FEED_LINES
+from lading.streaming import jobs, throttle
 from lading.streaming.keyed_state import settings
 from lading.streaming.micro_batches import run_available
 
@@ -81,6 +83,20 @@ def test_stream_trace_duplicates(spark, size, chunks, stop):
     assert_same(streams.stream_trace_duplicates(spark, d, chunks, stop), duck(d), sql.load("duplicate_trace"))
 
 
+def test_trace_of_a_line_read_again_needs_no_state_store(spark, scratch_dir):
+    # Made-up lines: the second micro-batch brings lines 2 and 3 again.
+    at = datetime(2024, 1, 1)
+    lines = lambda *rows: spark.createDataFrame([("f", n, f"{i},{name},1-2-24 3:4:5,x", at) for n, i, name in rows], FEED_LINES)
+    held = spark.createDataFrame([(7, "g", "2024-01-02T03:04:05.000Z")], "ACT_ID bigint, USER_NAME string, START_TIME string")
+    write_replay(lines((2, 5, "a"), (3, 5, "b"), (4, 7, "g")), f"{scratch_dir}/feed", ["line_no"], None, 1, 1_700_000_000_000)
+    write_replay(lines((2, 5, "a"), (3, 5, "b"), (5, 5, "a")), f"{scratch_dir}/feed", ["line_no"], None, 1, 1_700_000_100_000)
+    trace = jobs.DuplicateTrace(scratch_dir, held)
+    assert streams.StreamJob(f"{scratch_dir}/feed", FEED_LINES, trace, f"{scratch_dir}/checkpoint").run(spark)
+    found = spark.read.parquet(trace.rows).orderBy("line_no").select("line_no", "ACT_ID", "held_line_no", "same_name", "same_start", "batch_id")
+    assert [tuple(r) for r in found.collect()] == [(3, 5, 2, False, True, 0), (4, 7, None, True, True, 0), (5, 5, 2, True, True, 1)]
+    assert not os.path.exists(f"{scratch_dir}/checkpoint/state")
+
+
 def test_stream_bloom_dedup(spark):
     d = _dir()
     _same(streams.stream_bloom_dedup(spark, d, stop_after_batch=3), filters.dedup_bloom(spark, d))
