@@ -197,6 +197,11 @@ class BloomStream:
         return self.store.load(spark, self.name, done[-1]) if done else self.start
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        # A stream's session does not adapt plans; here that would cut few rows into very many tasks.
+        with settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            self.add(batch, batch_id)
+
+    def add(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = stored(FeedImport(batch, None).winners, "first-lines")
         kept, updated = bloom.first_to_set(rows, "id", ["landed_at", "file_name", "line_no"],

@@ -97,9 +97,12 @@ def test_trace_of_a_line_read_again_needs_no_state_store(spark, scratch_dir):
     assert not os.path.exists(f"{scratch_dir}/checkpoint/state")
 
 
-def test_stream_bloom_dedup(spark):
-    d = _dir()
+def test_stream_bloom_dedup(spark, monkeypatch):
+    d, add, adaptive = _dir(), jobs.BloomStream.add, []
+    monkeypatch.setattr(jobs.BloomStream, "add", lambda job, batch, n: (
+        adaptive.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled")), add(job, batch, n)))
     _same(streams.stream_bloom_dedup(spark, d, stop_after_batch=3), filters.dedup_bloom(spark, d))
+    assert set(adaptive) == {"true"}
 
 
 def test_stream_dedup_by_expression(spark):
