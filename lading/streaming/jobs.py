@@ -180,6 +180,9 @@ class BloomStream:
     gives the same rows and filter.
     """
 
+    #: Only the first lines are read again, and these are stored.
+    reads_once = True
+
     def __init__(self, job_dir: str, start: DataFrame, name: str = "id"):
         self.rows = f"{job_dir}/rows"
         self.store = bloom.FilterStore(f"{job_dir}/filters")
@@ -203,9 +206,11 @@ class BloomStream:
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = stored(FeedImport(batch, None).winners, "first-lines")
-        kept, updated = bloom.first_to_set(rows, "id", ["landed_at", "file_name", "line_no"],
-                                           self.filter_at(spark, batch_id))
+        before = self.filter_at(spark, batch_id)
+        params = bloom.parameters(before)
+        # An id that the filter reports adds nothing to it, so its line is left out before the sort and the bits.
+        rows = stored(bloom.drop_reported(FeedImport(batch, None).winners, "id", before, params), "first-lines")
+        kept, updated = bloom.first_to_set(rows, "id", ["landed_at", "file_name", "line_no"], before, params=params)
         write_batch_partition(to_activities(kept, ["file_name", "line_no"]), self.rows, batch_id)
         self.store.save_version(spark, updated.withColumn("name", F.lit(self.name)), self.name, batch_id + 1)
 

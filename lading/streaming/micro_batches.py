@@ -40,7 +40,8 @@ def run_available(stream: DataFrame, handler: Handler, checkpoint: str,
     With ``stop_after_batch`` the run stops right after the handler of that
     batch has written its output and before its progress is recorded, as a
     crash there would. Returns True when the input was consumed, False when
-    the run was stopped on request.
+    the run was stopped on request. A micro-batch is cached for its handler,
+    unless that has ``reads_once`` set.
     """
     state = {"stopped": False}
     spark = stream.sparkSession
@@ -49,7 +50,9 @@ def run_available(stream: DataFrame, handler: Handler, checkpoint: str,
     def each(batch: DataFrame, batch_id: int) -> None:
         # A micro-batch may claim a sort order on columns that Spark has replaced, and then cannot be cached.
         # A projection with a column of its own passes on only an order that its columns have.
-        held = batch.withColumn("_batch_id", F.lit(batch_id)).persist()
+        held = batch.withColumn("_batch_id", F.lit(batch_id))
+        if not getattr(handler, "reads_once", False):
+            held.persist()
         try:
             # Only the state has few partitions; what the handler runs is dealt out as in the caller's session.
             with settings(batch.sparkSession, own):

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from compare import assert_same, duck, rows
 from conftest import data_root
+from lading.operators import bloom
 from lading.plans import archives, commands, documents, feed, filters, sql, streams
 from lading.sources.replay import file_stream, write_replay
 from lading.sources.tables import FEED_LINES
@@ -105,6 +106,24 @@ def test_stream_bloom_dedup(spark, monkeypatch):
     assert set(adaptive) == {"true"}
 
 
+def test_filter_stream_sorts_only_ids_that_its_filter_does_not_report(spark, scratch_dir, monkeypatch):
+    # Made-up lines: the second micro-batch brings id 5 again, a bad line and the new id 7.
+    lines = lambda *rows: spark.createDataFrame(
+        [("f", n, f"{i},a,1-2-24 3:4:5,x", datetime(2024, 1, 1)) for n, i in rows], FEED_LINES)
+    write_replay(lines((2, 5), (3, 6), (4, 5)), f"{scratch_dir}/feed", ["line_no"], None, 1, 1_700_000_000_000)
+    write_replay(lines((5, 5), (6, ""), (7, 7)), f"{scratch_dir}/feed", ["line_no"], None, 1, 1_700_000_100_000)
+    first_to_set, add, sorted_ids, cached = bloom.first_to_set, jobs.BloomStream.add, [], []
+    monkeypatch.setattr(bloom, "first_to_set", lambda rows, *args, **named: (
+        sorted_ids.append(sorted(r.id for r in rows.collect())), first_to_set(rows, *args, **named))[1])
+    monkeypatch.setattr(jobs.BloomStream, "add", lambda job, batch, n: (
+        cached.append("InMemoryRelation" in batch._jdf.queryExecution().withCachedData().toString()), add(job, batch, n)))
+    job = jobs.BloomStream(scratch_dir, spark.createDataFrame([], bloom.FILTER_SCHEMA))
+    assert streams.StreamJob(f"{scratch_dir}/feed", FEED_LINES, job, f"{scratch_dir}/checkpoint").run(spark)
+    assert sorted_ids == [[5, 6], [7]] and cached == [False, False]
+    found = spark.read.parquet(job.rows).orderBy("ACT_ID").select("ACT_ID", "line_no", "batch_id")
+    assert [tuple(r) for r in found.collect()] == [(5, 2, 0), (6, 3, 0), (7, 7, 1)]
+
+
 def test_stream_dedup_by_expression(spark):
     d = _dir()
     _same(streams.stream_dedup_by_expression(spark, d, stop_after_batch=1),
